@@ -18,12 +18,10 @@ from floranorm.operators.keys import backbone_keys as _backbone_keys
 from floranorm.operators.keys import split_names as _split_names
 from floranorm.operators.matching import (
     candidates,
-    fuzzy_pairs,
     match_exact as _match_exact,
     match_fuzzy as _match_fuzzy,
     match_higher_rank as _match_higher_rank,
-    prepare_backbone,
-    prepare_names,
+    match_tables,
     rank_candidates,
 )
 from floranorm.operators.names import distinct_names as _distinct_names
@@ -204,40 +202,38 @@ def load_backbone_table(spark: SparkSession, d: str, source: str = "wcvp") -> Da
 # ---- matching -------------------------------------------------------------------
 
 
-def _match_inputs(spark: SparkSession, d: str, source: str):
-    names = prepare_names(_cleaned_names(spark, d))
-    bb = prepare_backbone(_select_source(_taxa(spark, d), source))
-    return names, bb
+def _match_inputs(spark: SparkSession, d: str, source: str, k: int = 2, job: str = "match"):
+    return match_tables(_cleaned_names(spark, d), _select_source(_taxa(spark, d), source), k, run_dir(spark, job))
 
 
 def match_names_exact(spark: SparkSession, d: str, source: str = "wcvp") -> DataFrame:
     """Exact candidates per distinct cleaned name."""
-    names, bb = _match_inputs(spark, d, source)
-    return _match_exact(names, bb).select(*CANDIDATE_COLUMNS)
+    t = _match_inputs(spark, d, source, 0, "match_exact")
+    return _match_exact(t.names, t.backbone).select(*CANDIDATE_COLUMNS)
 
 
 def match_names_fuzzy(spark: SparkSession, d: str, source: str = "wcvp", k: int = 2) -> DataFrame:
     """Candidates within ``k`` edits for names without an exact match."""
-    names, bb = _match_inputs(spark, d, source)
-    return _match_fuzzy(names, bb, k).select(*CANDIDATE_COLUMNS)
+    t = _match_inputs(spark, d, source, k, "match_fuzzy")
+    return _match_fuzzy(t.names, t.backbone, k, t.pairs).select(*CANDIDATE_COLUMNS)
 
 
 def match_names_genus(spark: SparkSession, d: str, source: str = "wcvp", k: int = 2) -> DataFrame:
     """Genus candidates for names with neither an exact nor a fuzzy match."""
-    names, bb = _match_inputs(spark, d, source)
-    return _match_higher_rank(names, bb, k).select(*CANDIDATE_COLUMNS)
+    t = _match_inputs(spark, d, source, k, "match_higher_rank")
+    return _match_higher_rank(t.names, t.backbone, k, t.pairs).select(*CANDIDATE_COLUMNS)
 
 
 def match_names_cascade(spark: SparkSession, d: str, source: str = "wcvp", k: int = 2) -> DataFrame:
     """All ranked candidates per distinct cleaned name."""
-    names, bb = _match_inputs(spark, d, source)
-    ranked = rank_candidates(candidates(names, bb, k))
+    ranked = rank_candidates(candidates(_match_inputs(spark, d, source, k, "match_cascade")))
     return ranked.select(*CANDIDATE_COLUMNS, "author_distance", "rank")
 
 
 def rank_homonyms_by_author(spark: SparkSession, d: str, source: str = "wcvp") -> DataFrame:
     """Same-spelling candidates of names given with an author, ordered by author distance."""
-    names, bb = _match_inputs(spark, d, source)
+    t = _match_inputs(spark, d, source, 0, "rank_by_author")
+    names, bb = t.names, t.backbone
     with_author = names.filter(F.col("name_author").isNotNull() & (F.col("name_author") != ""))
     exact = _match_exact(with_author, bb)
     from floranorm.functions.names import author_distance
@@ -513,7 +509,7 @@ def coverage_by_source(spark: SparkSession, d: str, k: int = 2) -> DataFrame:
     sources = [r["source"] for r in taxa.select("source").distinct().collect()]
     parts = []
     for s in sorted(sources):
-        best = standardize.best_matches(names_df, _select_source(taxa, s), k)
+        best = standardize.best_matches(names_df, _select_source(taxa, s), k, stage_dir=f"{stage}/{s}")
         parts.append(best.select(F.lit(s).alias("source"), "cleaned_name", "kind"))
     allb = parts[0]
     for p in parts[1:]:

@@ -15,6 +15,8 @@ so picking the best candidate needs no further join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from floranorm.functions.names import author_distance
 from floranorm.operators.keys import backbone_keys, distinct_keys, split_names
 from floranorm.operators.similarity import similar_key_pairs
 from floranorm.operators.synonyms import resolve_synonyms
+from floranorm.session import run_dir, spread, write_table
 
 CANDIDATE_COLUMNS = ("cleaned_name", "taxon_id", "kind", "distance", "score", "confidence")
 
@@ -48,7 +51,8 @@ def prepare_backbone(backbone: DataFrame) -> DataFrame:
 
 def prepare_names(names: DataFrame, col: str = "cleaned_name") -> DataFrame:
     """Distinct names with their parsed parts: the left side of every match join."""
-    return split_names(names.select(F.col(col).alias("cleaned_name")), "cleaned_name").select(
+    named = spread(names.select(F.col(col).alias("cleaned_name")))
+    return split_names(named, "cleaned_name").select(
         "cleaned_name",
         F.col("authorship").alias("name_author"),
         F.lower(F.col("genus")).alias("genus_key"),
@@ -126,19 +130,42 @@ def match_higher_rank(names: DataFrame, bb: DataFrame, k: int, pairs: DataFrame
     )
 
 
-def candidates(
-    names: DataFrame,
-    bb: DataFrame,
+@dataclass(frozen=True)
+class MatchTables:
+    """Inputs of the match joins, written once so that every stage reads them back.
+
+    ``names`` (``prepare_names``), ``backbone`` (``prepare_backbone``) and, for
+    ``k >= 1``, ``pairs`` (``fuzzy_pairs``). The cascade reads each several times;
+    reading written tables keeps the plans short and never rescans the records.
+    """
+
+    names: DataFrame
+    backbone: DataFrame
+    pairs: DataFrame | None
+    k: int
+
+
+def match_tables(
+    cleaned: DataFrame,
+    backbone: DataFrame,
     k: int = 2,
-    genus_fallback: bool = True,
-    pairs: DataFrame | None = None,
-) -> DataFrame:
-    """Exact, then fuzzy, then genus candidates, with ``author_distance``.
+    stage_dir: str | None = None,
+    col: str = "cleaned_name",
+) -> MatchTables:
+    """Prepare and write the match inputs for the distinct names of ``cleaned[col]``.
 
-    ``names`` comes from ``prepare_names`` and ``bb`` from ``prepare_backbone``.
+    ``stage_dir`` defaults to a fresh folder below ``spark.checkpoint.dir``.
     """
-    if k >= 1 and pairs is None:
-        pairs = fuzzy_pairs(names, bb, k)
+    stage = stage_dir or run_dir(cleaned.sparkSession, "match")
+    names = write_table(prepare_names(cleaned.select(col).distinct(), col), f"{stage}/names")
+    bb = write_table(prepare_backbone(backbone), f"{stage}/backbone")
+    pairs = write_table(fuzzy_pairs(names, bb, k), f"{stage}/pairs") if k >= 1 else None
+    return MatchTables(names, bb, pairs, k)
+
+
+def candidates(tables: MatchTables, genus_fallback: bool = True) -> DataFrame:
+    """Exact, then fuzzy, then genus candidates, with ``author_distance``."""
+    names, bb, k, pairs = tables.names, tables.backbone, tables.k, tables.pairs
     parts = [match_exact(names, bb)]
     if k >= 1:
         parts.append(match_fuzzy(names, bb, k, pairs))
@@ -186,15 +213,3 @@ def best_candidates(cands: DataFrame, use_author: bool = True) -> DataFrame:
     payload = [c for c in cands.columns if c != "cleaned_name"]
     best = F.min_by(F.struct(*payload), F.struct(*sort_key))
     return cands.groupBy("cleaned_name").agg(best.alias("b")).select("cleaned_name", "b.*")
-
-
-def cascade(
-    names: DataFrame,
-    backbone: DataFrame,
-    k: int = 2,
-    genus_fallback: bool = True,
-    col: str = "cleaned_name",
-) -> DataFrame:
-    """All candidates of the distinct names of ``names[col]`` against ``backbone``."""
-    n = prepare_names(names.select(col).distinct(), col)
-    return candidates(n, prepare_backbone(backbone), k, genus_fallback)

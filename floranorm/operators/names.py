@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floranorm.functions.clean import clean_name
+from floranorm.session import spread
 
 VALID_START = r"^[A-Za-z]"
 
@@ -23,7 +24,7 @@ def raw_name_table(records: DataFrame, species_col: str = "species_name") -> Dat
     costs one row per task before the shuffle.
     """
     raw = records.select(F.col(species_col).alias("original_name")).distinct()
-    return raw.withColumn("cleaned_name", clean_name("original_name"))
+    return spread(raw).withColumn("cleaned_name", clean_name("original_name"))
 
 
 def distinct_names(df: DataFrame, col: str = "cleaned_name") -> DataFrame:

@@ -19,60 +19,142 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floranorm.session import spread
 
-def probe_offsets(k: int) -> list[tuple[int, int, int]]:
+
+def probe_offsets(k: int, delta: int | None = None) -> list[tuple[int, int, int]]:
     """``(delta, shift, i)`` triples a query of length ``n`` probes, ``delta = n - m``."""
+    deltas = range(-k, k + 1) if delta is None else [delta]
     return [
-        (delta, shift, i)
+        (d, shift, i)
         for i in range(k + 1)
         for shift in range(-k, k + 1)
-        for delta in range(-k, k + 1)
-        if abs(shift) <= i and abs(delta - shift) <= k - i
+        for d in deltas
+        if abs(shift) <= i and abs(d - shift) <= k - i
     ]
 
 
-def _segment_bounds(m, i, k: int):
+def refined_offsets(k: int) -> list[tuple[int, int, int, int]]:
+    """``(delta, i, shift, j)`` probes with the first segment refined by its suffix.
+
+    Segment 0 starts both strings at the same place (its shift is 0), so when it is
+    intact the rest of the target is within ``k`` edits of the rest of the query and one
+    of the ``k + 1`` sub-segments of that rest is intact as well. Probing segment 0
+    together with a sub-segment keeps every pair while making the key far more
+    selective: segment 0 is mostly the genus, which a large genus shares with thousands
+    of names. Other segments probe alone (``j = -1``).
+    """
+    out = [(d, i, shift, -1) for d, shift, i in probe_offsets(k) if i > 0]
+    for d in range(-k, k + 1):
+        out += [(d, 0, shift, j) for _, shift, j in probe_offsets(k, d)]
+    return out
+
+
+def _bounds(m, i, k: int):
     start = F.floor(i * m / F.lit(k + 1)).cast("int")
     end = F.floor((i + 1) * m / F.lit(k + 1)).cast("int")
     return start, end - start
 
 
 def target_segments(keys: DataFrame, key: str, k: int) -> DataFrame:
-    """``(m, i, seg, key)`` for the ``k + 1`` segments of every target key."""
+    """``(m, i, seg, j, sub, tkey)`` for the segments of every target key.
+
+    Segments ``1..k`` are emitted alone (``j = -1``); segment 0 once per sub-segment
+    ``j`` of the rest of the key.
+    """
     m = F.length(key)
-    df = keys.select(F.col(key).alias("tkey"), m.alias("m"), F.explode(F.sequence(F.lit(0), F.lit(k))).alias("i"))
-    start, length = _segment_bounds(F.col("m"), F.col("i"), k)
-    return df.select("m", "i", F.substring(F.col("tkey"), start + 1, length).alias("seg"), "tkey")
+    base = keys.select(F.col(key).alias("tkey"), m.alias("m"))
+    l0 = _bounds(F.col("m"), F.lit(0), k)[1]
+    rest_len = F.col("m") - l0
+    others = base.select("tkey", "m", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("i")).filter(F.lit(k) >= 1)
+    start, length = _bounds(F.col("m"), F.col("i"), k)
+    others = others.select(
+        "m", "i", F.substring("tkey", start + 1, length).alias("seg"), F.lit(-1).alias("j"), F.lit("").alias("sub"), "tkey"
+    )
+    first = base.select("tkey", "m", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("j"))
+    sstart, slen = _bounds(rest_len, F.col("j"), k)
+    first = first.select(
+        "m",
+        F.lit(0).alias("i"),
+        F.substring("tkey", F.lit(1), l0).alias("seg"),
+        "j",
+        F.substring("tkey", l0 + sstart + 1, slen).alias("sub"),
+        "tkey",
+    )
+    return others.unionByName(first)
 
 
 def query_probes(keys: DataFrame, key: str, k: int) -> DataFrame:
-    """``(m, i, seg, key)`` for every substring a query key must be tested with."""
+    """``(m, i, seg, j, sub, qkey)`` for every substring a query key must be tested with."""
     offsets = F.array(
-        *[F.struct(F.lit(d).alias("d"), F.lit(s).alias("s"), F.lit(i).alias("i")) for d, s, i in probe_offsets(k)]
+        *[
+            F.struct(F.lit(d).alias("d"), F.lit(i).alias("i"), F.lit(s).alias("s"), F.lit(j).alias("j"))
+            for d, i, s, j in refined_offsets(k)
+        ]
     )
     df = keys.select(F.col(key).alias("qkey"), F.length(key).alias("n"), F.explode(offsets).alias("o"))
-    m = F.col("n") - F.col("o.d")
-    start, length = _segment_bounds(m, F.col("o.i"), k)
-    pos = start + F.col("o.s")
-    return (
-        df.select("qkey", "n", m.alias("m"), F.col("o.i").alias("i"), pos.alias("pos"), length.alias("len"))
-        .filter((F.col("m") >= 1) & (F.col("pos") >= 0) & (F.col("pos") + F.col("len") <= F.col("n")))
-        .select("m", "i", F.substring(F.col("qkey"), F.col("pos") + 1, F.col("len")).alias("seg"), "qkey")
+    df = df.select("qkey", "n", (F.col("n") - F.col("o.d")).alias("m"), "o")
+    is_first = F.col("o.i") == 0
+    start, length = _bounds(F.col("m"), F.col("o.i"), k)
+    pos = F.when(is_first, F.lit(0)).otherwise(start + F.col("o.s"))
+    l0 = _bounds(F.col("m"), F.lit(0), k)[1]
+    sstart, slen = _bounds(F.col("m") - l0, F.col("o.j"), k)
+    spos = l0 + sstart + F.col("o.s")
+    ok = (F.col("m") >= 1) & (pos >= 0) & (pos + length <= F.col("n"))
+    ok = ok & (~is_first | ((spos >= l0) & (spos + slen <= F.col("n"))))
+    return df.filter(ok).select(
+        "m",
+        F.col("o.i").alias("i"),
+        F.substring("qkey", pos + 1, length).alias("seg"),
+        F.col("o.j").alias("j"),
+        F.when(is_first, F.substring("qkey", spos + 1, slen)).otherwise(F.lit("")).alias("sub"),
+        "qkey",
+    )
+
+
+PAIRS_PER_TASK = 200_000
+MAX_SPLITS = 4096
+JOIN_KEY = ["m", "i", "seg", "j", "sub"]
+
+
+def _split_hot_groups(probes: DataFrame, segments: DataFrame, pairs_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Salt join keys whose probe-target product is large, so no task verifies them alone.
+
+    A key shared by ``n_q`` probes and ``n_t`` targets yields ``n_q * n_t`` candidate
+    pairs, all verified by the task that owns the key. Such a key is split into ``s``
+    parts: each probe goes to one part (by a hash of its key) and each target to every
+    part, so each part verifies about ``n_q * n_t / s`` pairs. Counts come from two
+    aggregates that combine map-side; only keys that need splitting are kept.
+    """
+    nq = probes.groupBy(*JOIN_KEY).agg(F.count(F.lit(1)).alias("n_q"))
+    nt = segments.groupBy(*JOIN_KEY).agg(F.count(F.lit(1)).alias("n_t"))
+    splits = F.least(F.col("n_q"), F.lit(MAX_SPLITS), F.ceil(F.col("n_q") * F.col("n_t") / F.lit(pairs_per_task)))
+    hot = nq.join(nt, JOIN_KEY).select(*JOIN_KEY, splits.cast("int").alias("parts")).filter(F.col("parts") > 1)
+    salted_probes = probes.join(hot, JOIN_KEY, "left").withColumn(
+        "salt", F.pmod(F.xxhash64("qkey"), F.coalesce(F.col("parts"), F.lit(1))).cast("int")
+    )
+    salted_targets = segments.join(hot, JOIN_KEY, "left").withColumn(
+        "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1))
     )
+    return salted_probes.drop("parts"), salted_targets.drop("parts")
 
 
-def similar_key_pairs(query_keys: DataFrame, target_keys: DataFrame, k: int, key: str = "match_key") -> DataFrame:
+def similar_key_pairs(
+    query_keys: DataFrame, target_keys: DataFrame, k: int, key: str = "match_key", pairs_per_task: int = PAIRS_PER_TASK
+) -> DataFrame:
     """Distinct ``(qkey, tkey, distance)`` with ``1 <= levenshtein(qkey, tkey) <= k``.
 
     Both inputs are one-column DataFrames of distinct non-null keys.
     """
     if k < 1:
         return query_keys.sparkSession.createDataFrame([], "qkey string, tkey string, distance int")
-    probes = query_probes(query_keys, key, k)
-    segments = target_segments(target_keys, key, k)
+    probes = query_probes(spread(query_keys), key, k)
+    segments = target_segments(spread(target_keys), key, k)
+    probes, segments = _split_hot_groups(probes, segments, pairs_per_task)
+    keys = [*JOIN_KEY, "salt"]
     d = F.levenshtein(F.col("qkey"), F.col("tkey"), k)
     return (
-        probes.join(segments, ["m", "i", "seg"])
+        probes.join(segments, keys)
         .select("qkey", "tkey", d.alias("distance"))
         .filter(F.col("distance") >= 1)
         .distinct()

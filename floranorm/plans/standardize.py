@@ -18,12 +18,7 @@ from floranorm.functions.grading import (
     classify_by_confidence,
     classify_by_score,
 )
-from floranorm.operators.matching import (
-    best_candidates,
-    candidates,
-    prepare_backbone,
-    prepare_names,
-)
+from floranorm.operators.matching import best_candidates, candidates, match_tables
 from floranorm.operators.names import is_valid_name, raw_name_table
 from floranorm.sources.backbone import select_source
 
@@ -75,11 +70,16 @@ def _attach(names: DataFrame, best: DataFrame) -> DataFrame:
 
 
 def best_matches(
-    cleaned: DataFrame, backbone: DataFrame, k: int = 2, genus_fallback: bool = True, use_author: bool = True
+    cleaned: DataFrame,
+    backbone: DataFrame,
+    k: int = 2,
+    genus_fallback: bool = True,
+    use_author: bool = True,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Rank-1 candidate per distinct ``cleaned_name`` of ``cleaned``; names without one are absent."""
-    names = prepare_names(cleaned.select("cleaned_name").distinct())
-    return best_candidates(candidates(names, prepare_backbone(backbone), k, genus_fallback), use_author)
+    tables = match_tables(cleaned, backbone, k, stage_dir)
+    return best_candidates(candidates(tables, genus_fallback), use_author)
 
 
 def best_candidate(cleaned: DataFrame, backbone: DataFrame, source: str = "wcvp", k: int = 2) -> DataFrame:
@@ -203,10 +203,10 @@ def standardize_regional(
     swaps a matched row for its accepted row (one hop) where there is one.
     """
     names = raw_name_table(records, species_col)
-    bb = prepare_backbone(select_source(backbone, source))
-    valid = names.filter(is_valid_name("cleaned_name")).select("cleaned_name").distinct()
-    cands = candidates(prepare_names(valid), bb, k if suggest_names else 0, genus_fallback=False)
-    best = best_candidates(cands).select("cleaned_name", "taxon_id", "accepted_id")
+    valid = names.filter(is_valid_name("cleaned_name"))
+    tables = match_tables(valid, select_source(backbone, source), k if suggest_names else 0)
+    bb = tables.backbone
+    best = best_candidates(candidates(tables, genus_fallback=False)).select("cleaned_name", "taxon_id", "accepted_id")
     # The row the result reports: the accepted row when replacing synonyms, else the match.
     by_id = bb.groupBy("taxon_id").agg(
         F.min(F.struct("canonical_name", "authorship", "status", "accepted_name", "resolved_family")).alias("r")
@@ -245,9 +245,8 @@ def match_with_authors(
     ``author``) by author distance, then ``Accepted`` first and ``taxon_id``.
     """
     names = cleaned.select("cleaned_name").distinct()
-    bb = prepare_backbone(select_source(backbone, source))
-    cands = candidates(prepare_names(names), bb, max_distance, genus_fallback=False)
-    best = best_candidates(cands, use_author=author)
+    tables = match_tables(names, select_source(backbone, source), max_distance)
+    best = best_candidates(candidates(tables, genus_fallback=False), use_author=author)
     joined = _attach(names, best)
     return joined.select(
         "cleaned_name",

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +43,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` into ``spark.sql.shuffle.partitions`` parts.
+
+    Used before CPU-heavy steps (regular-expression parsing, probe generation, edit
+    distances) whose inputs are small in bytes: adaptive execution sizes partitions by
+    bytes and would otherwise run such work on a few cores. An explicit partition
+    count is kept as it is.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(n)
