@@ -12,17 +12,17 @@ from floranorm.functions.grading import (
     normalize_score,
     percent_label,
 )
-from floranorm.functions.names import author_key, name_parts
+from floranorm.functions.names import author_key, with_name_parts
 
 __all__ = [
     "author_key",
     "classify_by_confidence",
     "classify_by_score",
     "clean_name",
-    "name_parts",
     "normalize_score",
     "percent_label",
     "squish",
     "strip_qualifiers",
     "strip_question_marks",
+    "with_name_parts",
 ]

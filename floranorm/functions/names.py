@@ -15,7 +15,7 @@ an equi-join on ``match_key`` finds exact matches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floranorm.functions.clean import squish
@@ -35,24 +35,41 @@ def _empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
 
-def name_parts(c: Column | str) -> dict[str, Column]:
-    """Columns ``genus``, ``epithet``, ``infra_epithet``, ``authorship``, ``match_key``."""
-    base = squish(F.regexp_replace(F.regexp_replace(_col(c), HYBRID_SIGN, ""), LOOSE_TOKEN, ""))
-    has_head = base.rlike(HEAD)
-    genus = F.when(has_head, F.regexp_extract(base, HEAD, 1))
-    epithet = F.when(has_head, _empty_to_null(F.regexp_extract(base, HEAD, 2)))
-    rest = F.when(has_head, _empty_to_null(F.regexp_extract(base, HEAD, 3)))
-    has_infra = rest.rlike(INFRA)
-    infra = F.when(has_infra, F.regexp_extract(rest, INFRA, 1))
-    authorship = F.when(has_infra, _empty_to_null(F.regexp_extract(rest, INFRA, 2))).otherwise(rest)
-    key = F.when(has_head, F.lower(F.concat_ws(" ", genus, epithet, infra)))
-    return {
-        "genus": genus,
-        "epithet": epithet,
-        "infra_epithet": infra,
-        "authorship": authorship,
-        "match_key": key,
-    }
+SEP = "\u0001"
+
+
+def with_name_parts(df: DataFrame, col: str, authorship: bool = True) -> DataFrame:
+    """Add ``genus``, ``epithet``, ``infra_epithet``, ``match_key`` (and ``authorship``).
+
+    Each pattern runs once per row: a match rewrites the whole string to its groups
+    joined by a control character, which ``split`` takes apart, and every step is its
+    own projection, so the optimizer never copies a regular expression into several
+    branches.
+    """
+    base = squish(F.regexp_replace(F.regexp_replace(F.col(col), HYBRID_SIGN, ""), LOOSE_TOKEN, ""))
+    head = F.regexp_replace(F.col("_np_base"), HEAD, f"{SEP}$1{SEP}$2{SEP}$3")
+    has_head = F.col("_np_head") != F.col("_np_base")
+    groups = F.split(F.substring(F.col("_np_head"), 2, 1 << 30), SEP, 3)
+    genus = F.when(has_head, F.get(groups, 0))
+    epithet = F.when(has_head, _empty_to_null(F.get(groups, 1)))
+    rest = F.when(has_head, _empty_to_null(F.get(groups, 2)))
+    infra_out = F.regexp_replace(F.col("_np_rest"), INFRA, f"{SEP}$1{SEP}$2")
+    has_infra = F.col("_np_infra") != F.col("_np_rest")
+    infra_groups = F.split(F.substring(F.col("_np_infra"), 2, 1 << 30), SEP, 2)
+    out = (
+        df.withColumn("_np_base", base)
+        .withColumn("_np_head", head)
+        .withColumns({"genus": genus, "epithet": epithet, "_np_rest": rest})
+        .withColumn("_np_infra", infra_out)
+        .withColumn("infra_epithet", F.when(has_infra, F.get(infra_groups, 0)))
+        .withColumn("match_key", F.when(has_head, F.lower(F.concat_ws(" ", "genus", "epithet", "infra_epithet"))))
+    )
+    if authorship:
+        out = out.withColumn(
+            "authorship",
+            F.when(has_infra, _empty_to_null(F.get(infra_groups, 1))).otherwise(F.col("_np_rest")),
+        )
+    return out.drop("_np_base", "_np_head", "_np_rest", "_np_infra")
 
 
 def author_key(c: Column | str) -> Column:

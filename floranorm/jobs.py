@@ -28,7 +28,8 @@ from floranorm.operators.names import distinct_names as _distinct_names
 from floranorm.operators.names import invalid_names, raw_name_table, valid_names as _valid_names
 from floranorm.operators.synonyms import resolve_synonym_chains as _chains
 from floranorm.operators.synonyms import resolve_synonyms as _resolve_synonyms
-from floranorm.plans import process, saved, standardize
+from floranorm.plans import incremental, process, saved, standardize
+from floranorm.streaming import records as streams
 from floranorm.session import run_dir, write_table
 from floranorm.sources import uploads as up
 from floranorm.sources.backbone import select_source as _select_source
@@ -558,3 +559,63 @@ def review_accuracy(spark: SparkSession, d: str) -> DataFrame:
 def review_thresholds(spark: SparkSession, d: str) -> DataFrame:
     """Score thresholds learnt from manual verdicts."""
     return saved.learn_thresholds(read_table(spark, d, "scored_responses"), read_table(spark, d, "match_reviews"))
+
+
+# ---- incremental and streaming ------------------------------------------------------
+
+
+def incremental_name_resolution(spark: SparkSession, d: str) -> DataFrame:
+    """Resolution table kept up to date month by month: first half, then the rest, then a rerun.
+
+    The rerun over months already merged must leave the table as it is.
+    """
+    recs, taxa = _records(spark, d), _taxa(spark, d)
+    out = run_dir(spark, "incremental_resolution")
+    table = f"{out}/table"
+    months = recs.select(incremental.month_of(F.col("ingested_at")).alias("m"))
+    # The month in the middle of the arrival span: one value from a global aggregate.
+    mid = months.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first()
+    halfway = mid["lo"] if mid["lo"] == mid["hi"] else _middle_month(mid["lo"], mid["hi"])
+    incremental.update_resolution_table(recs, taxa, table, f"{out}/stage1", through_month=halfway)
+    incremental.update_resolution_table(recs, taxa, table, f"{out}/stage2")
+    incremental.update_resolution_table(recs, taxa, table, f"{out}/stage3")
+    return spark.read.parquet(table).select(*incremental.TABLE_COLUMNS)
+
+
+def _middle_month(lo: str | None, hi: str | None) -> str | None:
+    if lo is None or hi is None:
+        return None
+    a = int(lo[:4]) * 12 + int(lo[5:7]) - 1
+    b = int(hi[:4]) * 12 + int(hi[5:7]) - 1
+    m = (a + b) // 2
+    return f"{m // 12:04d}-{m % 12 + 1:02d}"
+
+
+def _enrichment_stream(spark: SparkSession, d: str, out: str) -> str:
+    """Run the enrichment stream over the records table twice (start, then restart)."""
+    recs = _records(spark, d)
+    bb = streams.prepared_backbone(_taxa(spark, d), f"{out}/backbone")
+    for _ in range(2):
+        folder = d.rstrip("/")
+        source = streams.record_stream(spark, f"{folder}/checklist_records.parque[t]", recs.schema, base_path=folder)
+        q = streams.start_enrichment(source, bb, f"{out}/enriched", f"{out}/checkpoint/enrich")
+        q.awaitTermination()
+    return f"{out}/enriched"
+
+
+def stream_enriched_records(spark: SparkSession, d: str) -> DataFrame:
+    """Records enriched by the streaming job, across a stop and restart."""
+    out = run_dir(spark, "stream_enrich_records")
+    return streams.read_enriched(spark, _enrichment_stream(spark, d, out))
+
+
+def stream_checklist_grade_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Running record counts per checklist and grade kept by a stateful stream."""
+    out = run_dir(spark, "stream_grade_counts")
+    enriched_dir = _enrichment_stream(spark, d, out)
+    schema = streams.read_enriched(spark, enriched_dir).schema
+    for _ in range(2):
+        source = spark.readStream.schema(schema).parquet(f"{enriched_dir}/data/*/*.parquet")
+        q = streams.start_grade_counts(source, f"{out}/counts", f"{out}/checkpoint/counts")
+        q.awaitTermination()
+    return streams.read_grade_counts(spark, f"{out}/counts")

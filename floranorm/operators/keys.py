@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floranorm.functions.names import name_parts
+from floranorm.functions.names import with_name_parts
 
 KEY_FIELDS = ("genus", "epithet", "infra_epithet", "match_key")
 
 
 def split_names(names: DataFrame, col: str = "cleaned_name") -> DataFrame:
     """Add genus, epithet, infra_epithet, authorship and match_key parsed from ``col``."""
-    return names.withColumns(name_parts(col))
+    return with_name_parts(names, col)
 
 
 def backbone_keys(backbone: DataFrame) -> DataFrame:
@@ -20,8 +20,7 @@ def backbone_keys(backbone: DataFrame) -> DataFrame:
 
     The backbone's own ``authorship`` column is kept as it is, not parsed.
     """
-    parts = name_parts("canonical_name")
-    return backbone.withColumns({k: parts[k] for k in KEY_FIELDS})
+    return with_name_parts(backbone, "canonical_name", authorship=False)
 
 
 def distinct_keys(df: DataFrame, key: str = "match_key") -> DataFrame:

@@ -151,14 +151,17 @@ def match_tables(
     k: int = 2,
     stage_dir: str | None = None,
     col: str = "cleaned_name",
+    backbone_ready: bool = False,
 ) -> MatchTables:
     """Prepare and write the match inputs for the distinct names of ``cleaned[col]``.
 
-    ``stage_dir`` defaults to a fresh folder below ``spark.checkpoint.dir``.
+    ``stage_dir`` defaults to a fresh folder below ``spark.checkpoint.dir``. With
+    ``backbone_ready`` the backbone is already the output of ``prepare_backbone`` (as a
+    long-running job keeps it) and is used as it is.
     """
     stage = stage_dir or run_dir(cleaned.sparkSession, "match")
     names = write_table(prepare_names(cleaned.select(col).distinct(), col), f"{stage}/names")
-    bb = write_table(prepare_backbone(backbone), f"{stage}/backbone")
+    bb = backbone if backbone_ready else write_table(prepare_backbone(backbone), f"{stage}/backbone")
     pairs = write_table(fuzzy_pairs(names, bb, k), f"{stage}/pairs") if k >= 1 else None
     return MatchTables(names, bb, pairs, k)
 

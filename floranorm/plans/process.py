@@ -40,15 +40,25 @@ def enrich(records: DataFrame, resolutions: DataFrame, species_col: str = "speci
 
 
 def score_resolution_table(
-    records: DataFrame, backbone: DataFrame, stage_dir: str, species_col: str = "species_name", source: str = "wcvp", k: int = 2
+    records: DataFrame,
+    backbone: DataFrame,
+    stage_dir: str,
+    species_col: str = "species_name",
+    source: str = "wcvp",
+    k: int = 2,
+    backbone_ready: bool = False,
 ) -> DataFrame:
     """Per distinct raw name: ``cleaned_name`` and the ``tnrs_`` scored fields, written once.
 
     ``tnrs_original_name`` holds the cleaned name, the name the resolver was asked about.
+    With ``backbone_ready`` the backbone is a prepared single-source backbone.
     """
     names = write_table(raw_name_table(records, species_col), f"{stage_dir}/names")
     cleaned = names.select("cleaned_name").distinct().withColumn("original_name", F.col("cleaned_name"))
-    res = resolve_by_score(cleaned, select_source(backbone, source), source=source, k=k)
+    bb = backbone if backbone_ready else select_source(backbone, source)
+    res = resolve_by_score(
+        cleaned, bb, source=source, k=k, backbone_ready=backbone_ready, stage_dir=f"{stage_dir}/match"
+    )
     res = write_table(prefix_columns(res, "tnrs_"), f"{stage_dir}/tnrs")
     return names.join(res, names["cleaned_name"].eqNullSafe(res["cleaned_name"]), "left").drop(res["cleaned_name"])
 

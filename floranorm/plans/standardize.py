@@ -76,9 +76,10 @@ def best_matches(
     genus_fallback: bool = True,
     use_author: bool = True,
     stage_dir: str | None = None,
+    backbone_ready: bool = False,
 ) -> DataFrame:
     """Rank-1 candidate per distinct ``cleaned_name`` of ``cleaned``; names without one are absent."""
-    tables = match_tables(cleaned, backbone, k, stage_dir)
+    tables = match_tables(cleaned, backbone, k, stage_dir, backbone_ready=backbone_ready)
     return best_candidates(candidates(tables, genus_fallback), use_author)
 
 
@@ -123,9 +124,15 @@ def resolve_by_score(
     min_score_auto: float = MIN_SCORE_AUTO,
     min_score_keep: float = MIN_SCORE_KEEP,
     k: int = 2,
+    backbone_ready: bool = False,
+    stage_dir: str | None = None,
 ) -> DataFrame:
-    """Scored resolution of a name table with ``original_name`` and ``cleaned_name``."""
-    best = best_matches(names, select_source(backbone, source), k)
+    """Scored resolution of a name table with ``original_name`` and ``cleaned_name``.
+
+    With ``backbone_ready`` the backbone is a prepared single-source backbone.
+    """
+    bb = backbone if backbone_ready else select_source(backbone, source)
+    best = best_matches(names, bb, k, stage_dir=stage_dir, backbone_ready=backbone_ready)
     return _score_fields(_attach(names, best), min_score_auto, min_score_keep)
 
 
