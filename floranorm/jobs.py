@@ -84,6 +84,13 @@ def strip_qualifier_words(spark: SparkSession, d: str) -> DataFrame:
     return _records(spark, d).select("record_id", "species_name", strip_qualifiers("species_name").alias("stripped"))
 
 
+# DuckDB SQL over the same tables: Raw names with every question mark deleted.
+STRIP_QUESTION_MARKS_SQL = """
+SELECT record_id, species_name, replace(species_name, '?', '') AS stripped
+FROM checklist_records
+"""
+
+
 def strip_question_mark_chars(spark: SparkSession, d: str) -> DataFrame:
     """Raw names without question marks."""
     return _records(spark, d).select("record_id", "species_name", strip_question_marks("species_name").alias("stripped"))
@@ -113,12 +120,34 @@ def valid_cleaned_names(spark: SparkSession, d: str) -> DataFrame:
 # ---- grades and scores ----------------------------------------------------------
 
 
+# DuckDB SQL over the same tables: Confidence on the 0-1 scale, masked for NONE and HIGHERRANK matches.
+NORMALIZE_SCORES_SQL = """
+SELECT response_id, matchType, confidence,
+       CASE WHEN matchType IN ('NONE', 'HIGHERRANK') THEN NULL
+            ELSE CAST(confidence AS DOUBLE) / 100 END AS score_norm
+FROM confidence_responses
+"""
+
+
 def normalize_confidence_scores(spark: SparkSession, d: str) -> DataFrame:
     """Confidence answers on the 0-1 scale."""
     r = read_table(spark, d, "confidence_responses")
     return r.select("response_id", "matchType", "confidence", normalize_score("confidence", "matchType").alias("score_norm"))
 
 
+# DuckDB SQL over the same tables: Six-way grade of every saved scored candidate.
+CLASSIFY_BY_SCORE_SQL = """
+SELECT response_id, Overall_score, Taxonomic_status, Accepted_name,
+       CASE WHEN Overall_score IS NULL THEN 'unresolved_no_match'
+         WHEN Overall_score < 0.8 THEN 'unresolved_low_score'
+         WHEN Taxonomic_status = 'Accepted' THEN 'accepted_or_direct'
+         WHEN Taxonomic_status = 'Synonym' AND Accepted_name IS NOT NULL THEN 'synonym_to_accepted'
+         WHEN Overall_score >= 0.9 THEN 'fuzzy_auto'
+         ELSE 'fuzzy_needs_review' END AS match_type
+FROM scored_responses
+"""
+
+
 def classify_scored_responses(spark: SparkSession, d: str) -> DataFrame:
     """Grade of every saved scored candidate."""
     r = read_table(spark, d, "scored_responses")
@@ -131,6 +160,17 @@ def classify_scored_responses(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+# DuckDB SQL over the same tables: Four-way grade of every saved confidence candidate.
+CLASSIFY_BY_CONFIDENCE_SQL = """
+SELECT response_id, matchType, confidence,
+       CASE WHEN matchType IS NULL OR matchType = 'NONE' THEN 'no_match'
+         WHEN confidence < 70 THEN 'low_score'
+         WHEN confidence >= 90 THEN 'auto'
+         ELSE 'review' END AS match_type
+FROM confidence_responses
+"""
+
+
 def classify_confidence_responses(spark: SparkSession, d: str) -> DataFrame:
     """Grade of every saved confidence candidate."""
     r = read_table(spark, d, "confidence_responses")
@@ -142,6 +182,12 @@ def classify_confidence_responses(spark: SparkSession, d: str) -> DataFrame:
 # ---- backbone -------------------------------------------------------------------
 
 
+# DuckDB SQL over the same tables: Backbone rows of the default authority.
+SELECT_SOURCE_SQL = """
+SELECT * FROM taxa WHERE source = 'wcvp'
+"""
+
+
 def select_backbone_source(spark: SparkSession, d: str, source: str = "wcvp") -> DataFrame:
     """Backbone rows of one authority."""
     return _select_source(_taxa(spark, d), source)
@@ -154,6 +200,17 @@ def backbone_match_keys(spark: SparkSession, d: str, source: str = "wcvp") -> Da
     )
 
 
+# DuckDB SQL over the same tables: One-hop accepted fields of every backbone row of the default authority.
+RESOLVE_SYNONYMS_SQL = """
+SELECT t.taxon_id, t.status, t.accepted_id,
+       a.canonical_name AS accepted_name, a.authorship AS accepted_author,
+       CASE WHEN a.taxon_id IS NULL THEN t.family ELSE a.family END AS family
+FROM taxa t
+LEFT JOIN taxa a ON a.source = t.source AND a.taxon_id = t.accepted_id
+WHERE t.source = 'wcvp'
+"""
+
+
 def resolve_backbone_synonyms(spark: SparkSession, d: str, source: str = "wcvp") -> DataFrame:
     """One-hop accepted name, author and family of every backbone row of one source."""
     return _resolve_synonyms(_select_source(_taxa(spark, d), source)).select(
@@ -174,11 +231,34 @@ def backbone_integrity(spark: SparkSession, d: str) -> DataFrame:
     return backbone_qa.integrity_report(taxa, chains)
 
 
+# DuckDB SQL over the same tables: Names spelt identically under at least two authorships (null is one) per source.
+HOMONYM_GROUPS_SQL = """
+SELECT source, canonical_name,
+       list_sort(list(DISTINCT authorship) FILTER (WHERE authorship IS NOT NULL)) AS authors,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE status = 'Accepted') AS n_accepted
+FROM taxa
+GROUP BY source, canonical_name
+HAVING count(DISTINCT authorship) + max(CASE WHEN authorship IS NULL THEN 1 ELSE 0 END) >= 2
+"""
+
+
 def backbone_homonyms(spark: SparkSession, d: str) -> DataFrame:
     """Names spelt identically under several authors, per source."""
     return backbone_qa.homonym_groups(_taxa(spark, d))
 
 
+# DuckDB SQL over the same tables: Names below genus rank per source and first word of the name.
+GENUS_SIZES_SQL = """
+SELECT source, split_part(canonical_name, ' ', 1) AS genus,
+       count(*) FILTER (WHERE taxon_rank <> 'GENUS') AS n_names,
+       count(*) FILTER (WHERE taxon_rank <> 'GENUS' AND status = 'Accepted') AS n_accepted,
+       bool_or(taxon_rank = 'GENUS' AND canonical_name = split_part(canonical_name, ' ', 1)) AS has_genus_row
+FROM taxa
+GROUP BY source, split_part(canonical_name, ' ', 1)
+"""
+
+
 def backbone_genus_sizes(spark: SparkSession, d: str) -> DataFrame:
     """Names per genus and source."""
     return backbone_qa.genus_sizes(_taxa(spark, d))
@@ -283,11 +363,48 @@ def standardize_names_regional(spark: SparkSession, d: str) -> DataFrame:
     return standardize.standardize_regional(_records(spark, d), _taxa(spark, d))
 
 
+# DuckDB SQL over the same tables: Top-scoring saved candidate per submitted name, graded.
+GRADE_SCORED_RESPONSES_SQL = """
+SELECT Name_submitted AS cleaned_name, Name_matched AS matched_name,
+       Accepted_name AS accepted_name, Accepted_name_author AS accepted_author,
+       Name_matched_accepted_family AS family, Name_matched_url AS powo_uri,
+       Taxonomic_status AS taxonomic_status, Overall_score AS overall_score,
+       CASE WHEN Overall_score IS NULL THEN 'unresolved_no_match'
+         WHEN Overall_score < 0.8 THEN 'unresolved_low_score'
+         WHEN Taxonomic_status = 'Accepted' THEN 'accepted_or_direct'
+         WHEN Taxonomic_status = 'Synonym' AND Accepted_name IS NOT NULL THEN 'synonym_to_accepted'
+         WHEN Overall_score >= 0.9 THEN 'fuzzy_auto'
+         ELSE 'fuzzy_needs_review' END AS match_type
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY Name_submitted
+        ORDER BY Overall_score DESC NULLS LAST, position, response_id) AS rn
+    FROM scored_responses)
+WHERE rn = 1
+"""
+
+
 def grade_saved_scored(spark: SparkSession, d: str) -> DataFrame:
     """Graded top candidate per submitted name of the saved scored answers."""
     return saved.grade_scored(read_table(spark, d, "scored_responses"))
 
 
+# DuckDB SQL over the same tables: First saved candidate per submitted name, graded.
+GRADE_CONFIDENCE_RESPONSES_SQL = """
+SELECT verbatim_name AS cleaned_name, scientificName AS matched_name,
+       canonicalName AS canonical_name, family, status, matchType, confidence,
+       CASE WHEN matchType IS NULL OR matchType = 'NONE' THEN 'no_match'
+         WHEN confidence < 70 THEN 'low_score'
+         WHEN confidence >= 90 THEN 'auto'
+         ELSE 'review' END AS match_type
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY verbatim_name ORDER BY batch_id, position, response_id) AS rn
+    FROM confidence_responses)
+WHERE rn = 1
+"""
+
+
 def grade_saved_confidence(spark: SparkSession, d: str) -> DataFrame:
     """Graded first candidate per submitted name of the saved confidence answers."""
     return saved.grade_confidence(read_table(spark, d, "confidence_responses"))
@@ -521,12 +638,39 @@ def coverage_by_source(spark: SparkSession, d: str, k: int = 2) -> DataFrame:
 # ---- records --------------------------------------------------------------------
 
 
+# DuckDB SQL over the same tables: Current version of every record: highest revision, then latest arrival.
+LATEST_RECORD_VERSIONS_SQL = """
+SELECT record_id, checklist_id, plot_id, species_name, cover, abundance, observer,
+       observed_at, ingested_at, revision
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY record_id
+        ORDER BY revision DESC, ingested_at DESC, species_name DESC NULLS FIRST) AS rn
+    FROM (SELECT DISTINCT * FROM checklist_records))
+WHERE rn = 1
+"""
+
+
 def latest_record_version(spark: SparkSession, d: str) -> DataFrame:
     """Current version of every record, merged into a current-records table."""
     current = rec_ops.merge_current(None, _records(spark, d))
     return write_table(current, f"{run_dir(spark, 'latest_record_versions')}/current")
 
 
+# DuckDB SQL over the same tables: Record ids held by several rows, with distinct rows, revisions and name changes.
+DUPLICATE_RECORDS_SQL = """
+WITH per_distinct AS (
+    SELECT record_id, count(*) AS n_distinct_rows
+    FROM (SELECT DISTINCT * FROM checklist_records)
+    GROUP BY record_id)
+SELECT r.record_id, count(*) AS n_rows, any_value(d.n_distinct_rows) AS n_distinct_rows,
+       max(r.revision) AS max_revision, count(DISTINCT r.species_name) > 1 AS names_changed
+FROM checklist_records r JOIN per_distinct d USING (record_id)
+GROUP BY r.record_id
+HAVING count(*) > 1
+"""
+
+
 def duplicate_records(spark: SparkSession, d: str) -> DataFrame:
     """Record ids delivered or revised more than once."""
     return rec_ops.duplicate_report(_records(spark, d))
@@ -551,6 +695,30 @@ def upload_report(spark: SparkSession, d: str) -> DataFrame:
 # ---- reviews --------------------------------------------------------------------
 
 
+# DuckDB SQL over the same tables: Share of accepted verdicts per automatic grade, latest decisive review per candidate.
+REVIEW_GRADE_ACCURACY_SQL = """
+WITH latest AS (
+    SELECT response_id, verdict FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY response_id ORDER BY reviewed_at DESC, review_id DESC) AS rn
+        FROM match_reviews WHERE verdict IN ('accepted', 'rejected'))
+    WHERE rn = 1),
+graded AS (
+    SELECT l.verdict, CASE WHEN Overall_score IS NULL THEN 'unresolved_no_match'
+         WHEN Overall_score < 0.8 THEN 'unresolved_low_score'
+         WHEN Taxonomic_status = 'Accepted' THEN 'accepted_or_direct'
+         WHEN Taxonomic_status = 'Synonym' AND Accepted_name IS NOT NULL THEN 'synonym_to_accepted'
+         WHEN Overall_score >= 0.9 THEN 'fuzzy_auto'
+         ELSE 'fuzzy_needs_review' END AS match_type
+    FROM latest l JOIN scored_responses USING (response_id))
+SELECT match_type, count(*) AS n_reviewed,
+       count(*) FILTER (WHERE verdict = 'accepted') AS n_accepted,
+       count(*) FILTER (WHERE verdict = 'accepted') / count(*) AS accepted_share
+FROM graded
+GROUP BY match_type
+"""
+
+
 def review_accuracy(spark: SparkSession, d: str) -> DataFrame:
     """Automatic grades checked against manual verdicts."""
     return saved.review_grade_accuracy(read_table(spark, d, "scored_responses"), read_table(spark, d, "match_reviews"))
