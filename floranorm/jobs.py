@@ -266,7 +266,7 @@ def backbone_genus_sizes(spark: SparkSession, d: str) -> DataFrame:
 
 def backbone_near_duplicate_keys(spark: SparkSession, d: str, source: str = "wcvp") -> DataFrame:
     """Pairs of backbone keys one edit apart within one source."""
-    return backbone_qa.near_duplicates(_select_source(_taxa(spark, d), source))
+    return backbone_qa.near_duplicates(_select_source(_taxa(spark, d), source), run_dir(spark, "backbone_near_duplicates"))
 
 
 def load_backbone_table(spark: SparkSession, d: str, source: str = "wcvp") -> DataFrame:

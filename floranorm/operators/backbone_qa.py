@@ -91,7 +91,7 @@ def integrity_report(backbone: DataFrame, chains: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicates(backbone: DataFrame) -> DataFrame:
+def near_duplicates(backbone: DataFrame, stage_dir: str | None = None) -> DataFrame:
     """Pairs of distinct match keys one edit apart, with the rows holding each key."""
     keys = (
         backbone_keys(backbone)
@@ -99,7 +99,7 @@ def near_duplicates(backbone: DataFrame) -> DataFrame:
         .groupBy("match_key")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pairs = similar_key_pairs(keys.select("match_key"), keys.select("match_key"), 1)
+    pairs = similar_key_pairs(keys.select("match_key"), keys.select("match_key"), 1, stage_dir=stage_dir)
     pairs = pairs.filter(F.col("qkey") < F.col("tkey"))
     a = keys.select(F.col("match_key").alias("key_a"), F.col("n").alias("n_a"))
     b = keys.select(F.col("match_key").alias("key_b"), F.col("n").alias("n_b"))

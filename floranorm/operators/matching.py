@@ -96,9 +96,9 @@ def unmatched_keys(names: DataFrame, bb: DataFrame) -> DataFrame:
     return distinct_keys(names).join(distinct_keys(bb), "match_key", "left_anti")
 
 
-def fuzzy_pairs(names: DataFrame, bb: DataFrame, k: int) -> DataFrame:
+def fuzzy_pairs(names: DataFrame, bb: DataFrame, k: int, stage_dir: str | None = None) -> DataFrame:
     """``(qkey, tkey, distance)`` for name keys without an exact match."""
-    return similar_key_pairs(unmatched_keys(names, bb), distinct_keys(bb), k)
+    return similar_key_pairs(unmatched_keys(names, bb), distinct_keys(bb), k, stage_dir=stage_dir)
 
 
 def match_fuzzy(names: DataFrame, bb: DataFrame, k: int, pairs: DataFrame | None = None) -> DataFrame:
@@ -162,7 +162,7 @@ def match_tables(
     stage = stage_dir or run_dir(cleaned.sparkSession, "match")
     names = write_table(prepare_names(cleaned.select(col).distinct(), col), f"{stage}/names")
     bb = backbone if backbone_ready else write_table(prepare_backbone(backbone), f"{stage}/backbone")
-    pairs = write_table(fuzzy_pairs(names, bb, k), f"{stage}/pairs") if k >= 1 else None
+    pairs = write_table(fuzzy_pairs(names, bb, k, f"{stage}/fuzzy"), f"{stage}/pairs") if k >= 1 else None
     return MatchTables(names, bb, pairs, k)
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floranorm.session import spread
+from floranorm.session import spread, write_table
 
 
 def probe_offsets(k: int, delta: int | None = None) -> list[tuple[int, int, int]]:
@@ -140,16 +140,26 @@ def _split_hot_groups(probes: DataFrame, segments: DataFrame, pairs_per_task: in
 
 
 def similar_key_pairs(
-    query_keys: DataFrame, target_keys: DataFrame, k: int, key: str = "match_key", pairs_per_task: int = PAIRS_PER_TASK
+    query_keys: DataFrame,
+    target_keys: DataFrame,
+    k: int,
+    key: str = "match_key",
+    pairs_per_task: int = PAIRS_PER_TASK,
+    stage_dir: str | None = None,
 ) -> DataFrame:
     """Distinct ``(qkey, tkey, distance)`` with ``1 <= levenshtein(qkey, tkey) <= k``.
 
-    Both inputs are one-column DataFrames of distinct non-null keys.
+    Both inputs are one-column DataFrames of distinct non-null keys. Probes and segments
+    are read three times (hot-key counts, salting, the join); with ``stage_dir`` they are
+    written there once and read back instead of being derived again each time.
     """
     if k < 1:
         return query_keys.sparkSession.createDataFrame([], "qkey string, tkey string, distance int")
     probes = query_probes(spread(query_keys), key, k)
     segments = target_segments(spread(target_keys), key, k)
+    if stage_dir is not None:
+        probes = write_table(probes, f"{stage_dir}/probes")
+        segments = write_table(segments, f"{stage_dir}/segments")
     probes, segments = _split_hot_groups(probes, segments, pairs_per_task)
     keys = [*JOIN_KEY, "salt"]
     d = F.levenshtein(F.col("qkey"), F.col("tkey"), k)
