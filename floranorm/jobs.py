@@ -110,11 +110,14 @@ def distinct_cleaned_names(spark: SparkSession, d: str) -> DataFrame:
 
 
 def valid_cleaned_names(spark: SparkSession, d: str) -> DataFrame:
-    """Distinct cleaned names a regional lookup accepts; the rest is written to a quarantine."""
-    counts = distinct_cleaned_names(spark, d)
+    """Distinct cleaned names a regional lookup accepts, with their record counts.
+
+    Records whose cleaned name is null, empty or does not start with an ASCII letter are
+    written whole to a quarantine table beside the result.
+    """
     out = run_dir(spark, "valid_names")
-    write_table(invalid_names(counts), f"{out}/quarantine")
-    return write_table(_valid_names(counts), f"{out}/valid")
+    write_table(invalid_names(_cleaned_records(spark, d)), f"{out}/quarantine")
+    return write_table(_valid_names(distinct_cleaned_names(spark, d)), f"{out}/valid")
 
 
 # ---- grades and scores ----------------------------------------------------------
