@@ -272,6 +272,18 @@ def backbone_near_duplicate_keys(spark: SparkSession, d: str, source: str = "wcv
     return backbone_qa.near_duplicates(_select_source(_taxa(spark, d), source), run_dir(spark, "backbone_near_duplicates"))
 
 
+# DuckDB SQL over the same tables: validated backbone rows of the default authority.
+LOAD_BACKBONE_SQL = """
+SELECT taxon_id, source, trim(regexp_replace(canonical_name, '\\s+', ' ', 'g')) AS canonical_name,
+       authorship, taxon_rank, status, accepted_id, family, url,
+       accepted_id IS NOT NULL
+           AND accepted_id NOT IN (SELECT taxon_id FROM taxa WHERE source = 'wcvp') AS dangling
+FROM taxa
+WHERE source = 'wcvp'
+  AND trim(regexp_replace(canonical_name, '\\s+', ' ', 'g')) <> ''
+"""
+
+
 def load_backbone_table(spark: SparkSession, d: str, source: str = "wcvp") -> DataFrame:
     """Validated backbone of one source, written partitioned by source; bad rows quarantined."""
     rows = _select_source(_taxa(spark, d), source).drop("updated_at")

@@ -36,6 +36,7 @@ CASES = [
     (jobs.latest_record_version, jobs.LATEST_RECORD_VERSIONS_SQL),
     (jobs.duplicate_records, jobs.DUPLICATE_RECORDS_SQL),
     (jobs.review_accuracy, jobs.REVIEW_GRADE_ACCURACY_SQL),
+    (jobs.load_backbone_table, jobs.LOAD_BACKBONE_SQL),
 ]
 
 
