@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from floranorm.functions.clean import clean_name, squish, strip_qualifiers, strip_question_marks
 
+# Raw names made up for the test, with the kinds of noise recorders type.
 CASES = [
     ("  Quercus   robur ", "Quercus robur", "Quercus robur"),
     ("Poa\tannua\n", "Poa annua", "Poa annua"),
