@@ -647,7 +647,7 @@ def coverage_by_source(spark: SparkSession, d: str, k: int = 2) -> DataFrame:
     allb = parts[0]
     for p in parts[1:]:
         allb = allb.unionByName(p)
-    return reports.source_coverage(allb, names_df)
+    return reports.source_coverage(allb, names_df, taxa.select("source").distinct())
 
 
 # ---- records --------------------------------------------------------------------
@@ -667,9 +667,11 @@ WHERE rn = 1
 
 
 def latest_record_version(spark: SparkSession, d: str) -> DataFrame:
-    """Current version of every record, merged into a current-records table."""
-    current = rec_ops.merge_current(None, _records(spark, d))
-    return write_table(current, f"{run_dir(spark, 'latest_record_versions')}/current")
+    """Current version of every record: first deliveries, then corrections merged into their table."""
+    recs = _records(spark, d)
+    out = run_dir(spark, "latest_record_versions")
+    first = write_table(rec_ops.merge_current(None, recs.where("revision = 1")), f"{out}/first")
+    return write_table(rec_ops.merge_current(first, recs.where("revision <> 1")), f"{out}/current")
 
 
 # DuckDB SQL over the same tables: Record ids held by several rows, with distinct rows, revisions and name changes.

@@ -196,11 +196,12 @@ def top_names(counts: DataFrame, k: int = 10) -> DataFrame:
     return counts.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= k)
 
 
-def source_coverage(best_by_source: DataFrame, names: DataFrame) -> DataFrame:
+def source_coverage(best_by_source: DataFrame, names: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source: share of distinct names matched exactly, fuzzily, by genus or not at all.
 
     ``best_by_source`` has ``source``, ``cleaned_name`` and ``kind`` of the rank-1
-    candidate; ``names`` has one row per distinct ``cleaned_name`` (null included).
+    candidate; ``names`` has one row per distinct ``cleaned_name`` (null included). Every row
+    of ``sources`` gets a row, also if nothing matched it.
     """
     total = names.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
     per = best_by_source.groupBy("source").agg(
@@ -208,7 +209,8 @@ def source_coverage(best_by_source: DataFrame, names: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "FUZZY").alias("n_fuzzy"),
         F.count_if(F.col("kind") == "HIGHERRANK").alias("n_higher_rank"),
         F.count(F.lit(1)).alias("_matched"),
-    ).withColumn("_k", F.lit(1))
+    )
+    per = sources.join(per, "source", "left").na.fill(0).withColumn("_k", F.lit(1))
     return per.join(F.broadcast(total), "_k").select(
         "source",
         "n_exact",

@@ -54,7 +54,7 @@ def resolve_synonyms(backbone: DataFrame) -> DataFrame:
     ).drop("_a_source", "_a_id", "_a_family")
 
 
-def resolve_synonym_chains(backbone: DataFrame, stage_dir: str, max_hops: int = 1000) -> DataFrame:
+def resolve_synonym_chains(backbone: DataFrame, stage_dir: str) -> DataFrame:
     """Follow ``accepted_id`` links to the final accepted row, per source.
 
     One row per backbone row: ``final_id``, ``final_name``, ``hops`` and ``outcome``
@@ -109,7 +109,6 @@ def resolve_synonym_chains(backbone: DataFrame, stage_dir: str, max_hops: int =
             .when(F.col("l_id").isNull(), F.lit("dangling"))
             .when(F.col("n_rows") > 1, F.lit("ambiguous"))
             .when(F.array_contains(F.col("seen"), F.col("link")), F.lit("cycle"))
-            .when(F.col("hops") + 1 > F.lit(max_hops), F.lit("too_long"))
         )
         looked = looked.withColumn("outcome", outcome)
         looked = write_table(looked, f"{stage_dir}/step_{step}")

@@ -3,10 +3,9 @@
 The table holds one row per cleaned name ever seen, with its scored resolution and
 ``first_seen`` (the earliest arrival of a record with that name), stored in one folder
 per calendar month of ``first_seen``. An update reads the records up to a month, keeps
-the names the table does not hold yet, resolves only those and writes their months with
-dynamic partition overwrite: existing months are never rewritten, a rerun over months
-already processed finds no new names, and a run that stopped half way is simply run
-again. Running it month by month or over many months at once gives the same table.
+the names the table does not hold yet, resolves only those and adds them to their months.
+Rows in the table are never rewritten, so a month may be updated any number of times; a
+rerun finds no new names, and after a run that stopped half way the next one adds what is missing.
 """
 
 from __future__ import annotations
@@ -76,10 +75,5 @@ def update_resolution_table(
     )
     rows = res.join(new, res["cleaned_name"].eqNullSafe(new["cleaned_name"])).drop(new["cleaned_name"])
     out = rows.select(*TABLE_COLUMNS).withColumn("month", month_of(F.col("first_seen")))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_path)
-    )
+    out.write.mode("append").partitionBy("month").parquet(table_path)
     return spark.read.parquet(table_path)

@@ -151,7 +151,7 @@ def _parse_field(raw: Column, field: T.StructField) -> Column:
     return F.from_json(text, dt)
 
 
-FIELD = r'(?s),("(?:[^"]|"")*"|[^,"]*)'
+FIELD = r'(?s),("(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

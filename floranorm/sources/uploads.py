@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 BOM = "EFBBBF"
 # One field, preceded by its separator: a quoted value that ends at a separator or the
 # end of the line, or else any run of non-separator characters.
-FIELD = r'(?s);("(?:[^"]|"")*"(?=;|$)|[^;]*)'
-QUOTED = r'(?s)^"(?:[^"]|"")*"$'
+# The quantifiers are possessive: long values need no stack and no second attempt.
+FIELD = r'(?s);("(?:[^"]++|"")*+"(?=;|$)|[^;]*+)'
+QUOTED = r'(?s)^"(?:[^"]++|"")*+"$'
 
 
 def _fields(line: Column) -> Column:
@@ -56,7 +57,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     lines = F.transform(parts, lambda x: F.regexp_replace(x, "\r$", ""))
     dec = dec.withColumn("_lines", lines)
-    header = F.transform(_fields(F.element_at("_lines", 1)), _unquote)
+    header = F.transform(_fields(F.try_element_at("_lines", F.lit(1))), _unquote)
     data = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
     keep = [c for c in uploads.columns if c != "content"]
     exploded = dec.select(*keep, "has_bom", header.alias("header"), F.posexplode_outer(data).alias("_i", "line"))

@@ -4,9 +4,10 @@
 its names. The resolution needs distinct names and joins, which a streaming plan cannot
 hold, so each micro-batch runs the batch plan through ``foreachBatch``: its distinct
 names are resolved against a backbone prepared once, and the enriched rows are written
-to ``<out>/batch_id=<n>``. The write replaces that folder, so a micro-batch replayed
-after a failure or restart replaces its own output and nothing is lost or doubled; the
-checkpoint records which input files each micro-batch read.
+to ``<out>/batch_id=<n>``. A micro-batch replayed after a failure or restart leaves that folder
+as it is if its write was complete, and replaces it otherwise. So nothing is lost or doubled,
+neither there nor in a stream that reads those files; the checkpoint records which input
+files each micro-batch read.
 
 ``start_grade_counts`` keeps running record counts per checklist and grade over the
 enriched output as a stateful streaming aggregation (checkpointed state, no watermark,
@@ -59,6 +60,12 @@ def prepared_backbone(backbone: DataFrame, path: str, source: str = "wcvp") -> D
     return write_table(prepare_backbone(select_source(backbone, source)), path)
 
 
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` was committed."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return mark.getFileSystem(spark._jsc.hadoopConfiguration()).exists(mark)
+
+
 def start_enrichment(
     records: DataFrame,
     backbone: DataFrame,
@@ -70,11 +77,14 @@ def start_enrichment(
     """Start the enrichment stream; ``backbone`` comes from ``prepared_backbone``."""
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{out_dir}/data/batch_id={batch_id}"
+        if _is_complete(batch.sparkSession, folder):
+            return
         stage = f"{out_dir}/_stage/batch_id={batch_id}"
         arrived = write_table(batch, f"{stage}/records")
         res = score_resolution_table(arrived, backbone, stage, backbone_ready=True)
         enriched = enrich(arrived, res).select(*columns)
-        enriched.write.mode("overwrite").parquet(f"{out_dir}/data/batch_id={batch_id}")
+        enriched.write.mode("overwrite").parquet(folder)
 
     writer = records.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
