@@ -29,7 +29,7 @@ GROUP_TOKENS = 1 << 20
 ATTENTION_TOKENS = 1024
 
 #: Pieces of words whose ids a worker remembers before it starts anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 200_000
 
 #: Texts of ASCII and Latin-1 letters, digits and signs but the apostrophe, which joins letters.
 _PLAIN = re.compile("[\n !-&(-~À-ÖØ-öø-ÿ]*")
