@@ -21,6 +21,9 @@ SMOOTHING = 2.0
 #: Share of accepted URLs that the calibrated threshold may turn away.
 FALSE_BLOCKS = 0.01
 
+#: A model of at most so many grams (some 20 MB in memory) is sent to every executor.
+BROADCAST_GRAMS = 250_000
+
 _EDGE = "\u0002"  # stands before the first character
 
 
@@ -106,11 +109,15 @@ def score_texts(texts: DataFrame, model: DataFrame, order: int = ORDER) -> DataF
 
     Each character is judged in its longest context that the model knows. Positive scores are
     nearer to the accepted URLs. A text of unknown characters only has score 0.
+
+    A small model is joined where the texts are; with a larger one both sides are shuffled.
+    The planner must not choose: it doesn't see how much the texts grow when cut into grams.
     """
+    sized = F.broadcast(model) if model.count() <= BROADCAST_GRAMS else model.hint("merge")
     distinct = texts.where(F.length("text") > 0).select("text").distinct()
     known = (
         distinct.select("text", F.inline(_grams(F.col("text"), order)))
-        .join(model, "gram")
+        .join(sized, "gram")
         .groupBy("text", "at")
         .agg(F.max_by("log_ratio", "order").alias("log_ratio"))
         .groupBy("text")
