@@ -449,6 +449,22 @@ def enrich_from_saved(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def enrich_from_both_saved(spark: SparkSession, d: str) -> DataFrame:
+    """Records with the saved answers of both resolvers side by side, without a fresh lookup."""
+    recs = _records(spark, d)
+    res = raw_name_table(recs)
+    answers = {
+        "tnrs_": saved.grade_scored(read_table(spark, d, "scored_responses")),
+        "gbif_": saved.grade_confidence(read_table(spark, d, "confidence_responses")),
+    }
+    fields = []
+    for prefix, graded in answers.items():
+        g = process.prefix_columns(graded, prefix).withColumnRenamed("cleaned_name", "_g")
+        fields += [c for c in g.columns if c != "_g"]
+        res = res.join(g, res["cleaned_name"].eqNullSafe(g["_g"]), "left").drop("_g")
+    return process.enrich(recs, res).select("record_id", "checklist_id", "species_name", "cleaned_name", *fields)
+
+
 # ---- whole jobs -----------------------------------------------------------------
 
 
@@ -584,6 +600,18 @@ def resolver_agreement_per_name(spark: SparkSession, d: str) -> DataFrame:
     return reports.resolver_agreement(tnrs, gbif)
 
 
+def resolver_disagreements_by_records(spark: SparkSession, d: str) -> DataFrame:
+    """Names that the resolvers give different accepted names, most recorded first."""
+    names, tnrs, gbif = _resolutions(spark, d, run_dir(spark, "resolver_disagreements"))
+    differ = reports.resolver_agreement(tnrs, gbif).where(~F.col("agree"))
+    counts = reports.name_record_counts(_records(spark, d), raw_name_table(_records(spark, d)))
+    return (
+        differ.join(counts, "cleaned_name")
+        .select("cleaned_name", "tnrs_accepted", "gbif_accepted", "n_records")
+        .orderBy(F.desc("n_records"), "cleaned_name")
+    )
+
+
 def _enriched(spark: SparkSession, d: str, job: str, records: DataFrame | None = None) -> DataFrame:
     recs = _records(spark, d) if records is None else records
     return process.process_checklist(recs, _taxa(spark, d), run_dir(spark, job))
