@@ -8,6 +8,8 @@ Parameters keep the defaults of the operators they call.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def split_cleaned_names(spark: SparkSession, d: str) -> DataFrame:
 def distinct_cleaned_names(spark: SparkSession, d: str) -> DataFrame:
     """Distinct cleaned names with their record counts."""
     recs = _records(spark, d)
-    return reports.name_record_counts(recs, raw_name_table(recs))
+    return reports.name_record_counts(recs)
 
 
 def valid_cleaned_names(spark: SparkSession, d: str) -> DataFrame:
@@ -590,7 +592,7 @@ def resolver_grade_distribution(spark: SparkSession, d: str) -> DataFrame:
     stage = run_dir(spark, "grade_distribution")
     _, tnrs, gbif = _resolutions(spark, d, stage)
     recs = _records(spark, d)
-    counts = reports.name_record_counts(recs, raw_name_table(recs))
+    counts = reports.name_record_counts(recs)
     return reports.grade_distribution(counts, {"tnrs": tnrs, "gbif": gbif})
 
 
@@ -604,7 +606,7 @@ def resolver_disagreements_by_records(spark: SparkSession, d: str) -> DataFrame:
     """Names that the resolvers give different accepted names, most recorded first."""
     names, tnrs, gbif = _resolutions(spark, d, run_dir(spark, "resolver_disagreements"))
     differ = reports.resolver_agreement(tnrs, gbif).where(~F.col("agree"))
-    counts = reports.name_record_counts(_records(spark, d), raw_name_table(_records(spark, d)))
+    counts = reports.name_record_counts(_records(spark, d))
     return (
         differ.join(counts, "cleaned_name")
         .select("cleaned_name", "tnrs_accepted", "gbif_accepted", "n_records")
@@ -612,30 +614,86 @@ def resolver_disagreements_by_records(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def _enriched(spark: SparkSession, d: str, job: str, records: DataFrame | None = None) -> DataFrame:
+def _graded_groups(spark: SparkSession, d: str, job: str, *keys: str, records: DataFrame | None = None) -> DataFrame:
+    """Numbers of records per ``keys`` and raw name, with the resolution of that name.
+
+    Records are counted before their names are looked up, so that reports scan them once and
+    never copy the enriched table.
+    """
     recs = _records(spark, d) if records is None else records
-    return process.process_checklist(recs, _taxa(spark, d), run_dir(spark, job))
+    out = run_dir(spark, job)
+    groups = write_table(recs.groupBy(*keys, "species_name").agg(F.count(F.lit(1)).alias("n_records")), f"{out}/groups")
+    return process.enrich(groups, process.score_resolution_table(groups, _taxa(spark, d), f"{out}/stage"))
+
+
+# DuckDB SQL over enriched records (view ``enriched``) and checklists: records of each checklist by use of their grade.
+CHECKLIST_COVERAGE_SQL = """
+SELECT e.checklist_id, any_value(c.title) AS title, count(*) AS n_records,
+       count(DISTINCT cleaned_name) + max((cleaned_name IS NULL)::INT) AS n_names,
+       count(*) FILTER (WHERE tnrs_match_type IN ('accepted_or_direct', 'synonym_to_accepted', 'fuzzy_auto')) AS n_auto,
+       count(*) FILTER (WHERE tnrs_match_type = 'fuzzy_needs_review') AS n_review,
+       count(*) FILTER (WHERE tnrs_match_type LIKE 'unresolved%') AS n_unresolved
+FROM enriched e LEFT JOIN checklists c ON c.checklist_id = e.checklist_id
+GROUP BY e.checklist_id
+"""
 
 
 def checklist_grade_coverage(spark: SparkSession, d: str) -> DataFrame:
     """Per checklist: records resolved automatically, for review or unresolved."""
-    return reports.checklist_coverage(_enriched(spark, d, "checklist_coverage"), read_table(spark, d, "checklists"))
+    graded = _graded_groups(spark, d, "checklist_coverage", "checklist_id")
+    return reports.checklist_coverage(graded, read_table(spark, d, "checklists"))
+
+
+# DuckDB SQL over enriched records (view ``enriched``): names to review, with the records they affect.
+REVIEW_QUEUE_SQL = """
+SELECT cleaned_name, count(*) AS n_records, count(DISTINCT checklist_id) AS n_checklists,
+       any_value(tnrs_matched_name) AS matched_name, any_value(tnrs_accepted_name) AS accepted_name,
+       any_value(tnrs_overall_score) AS overall_score, any_value(tnrs_match_type) AS match_type
+FROM enriched
+WHERE tnrs_match_type IN ('fuzzy_needs_review', 'unresolved_low_score')
+GROUP BY cleaned_name
+"""
 
 
 def names_review_queue(spark: SparkSession, d: str) -> DataFrame:
     """Names needing manual review, most records first."""
-    return reports.review_queue(_enriched(spark, d, "review_queue"))
+    return reports.review_queue(_graded_groups(spark, d, "review_queue", "checklist_id"))
+
+
+# DuckDB SQL over enriched records (view ``enriched``): records and names per checklist and family.
+FAMILY_SUMMARY_SQL = """
+SELECT checklist_id, tnrs_family AS family, count(*) AS n_records,
+       count(DISTINCT tnrs_accepted_name) AS n_accepted,
+       count(DISTINCT species_name) + max((species_name IS NULL)::INT) AS n_raw_names
+FROM enriched
+GROUP BY checklist_id, tnrs_family
+"""
 
 
 def family_record_summary(spark: SparkSession, d: str) -> DataFrame:
     """Records and accepted names per checklist and family."""
-    return reports.family_summary(_enriched(spark, d, "family_summary"))
+    return reports.family_summary(_graded_groups(spark, d, "family_summary", "checklist_id"))
+
+
+# DuckDB SQL over enriched records (view ``enriched``) and their current versions (view ``latest``): taxa per plot.
+PLOT_RICHNESS_SQL = """
+WITH grades AS (
+    SELECT DISTINCT species_name, tnrs_accepted_name,
+           tnrs_match_type IN ('accepted_or_direct', 'synonym_to_accepted', 'fuzzy_auto') AS usable
+    FROM enriched)
+SELECT checklist_id, plot_id, count(*) AS n_records,
+       count(DISTINCT tnrs_accepted_name) FILTER (WHERE usable) AS n_taxa,
+       count(*) FILTER (WHERE NOT usable) AS n_unresolved
+FROM latest l JOIN grades g ON l.species_name IS NOT DISTINCT FROM g.species_name
+WHERE plot_id IS NOT NULL
+GROUP BY checklist_id, plot_id
+"""
 
 
 def plot_species_richness(spark: SparkSession, d: str) -> DataFrame:
     """Distinct accepted taxa per plot over the current record versions."""
     current = rec_ops.latest_versions(_records(spark, d))
-    return reports.plot_richness(_enriched(spark, d, "plot_richness", current))
+    return reports.plot_richness(_graded_groups(spark, d, "plot_richness", "checklist_id", "plot_id", records=current))
 
 
 def top_recorded_names(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
@@ -778,57 +836,39 @@ def review_thresholds(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incremental_name_resolution(spark: SparkSession, d: str) -> DataFrame:
-    """Resolution table kept up to date month by month: first half, then the rest, then a rerun.
+    """Resolution table brought up to date with all records, one batch per month of arrival."""
+    out = run_dir(spark, "incremental_resolution")
+    table = incremental.update_resolution_table(_records(spark, d), _taxa(spark, d), f"{out}/table", f"{out}/stage")
+    return table.select(*incremental.TABLE_COLUMNS)
 
-    The rerun over months already merged must leave the table as it is.
+
+def _enrichment_stream(spark: SparkSession, d: str, out: str) -> Iterator[str]:
+    """Let the records arrive part by part and enrich each, stopping the stream in between.
+
+    Yields the folder of enriched rows after each part.
     """
-    recs, taxa = _records(spark, d), _taxa(spark, d)
-    out = run_dir(spark, "incremental_resolution")
-    table = f"{out}/table"
-    months = recs.select(incremental.month_of(F.col("ingested_at")).alias("m"))
-    # The month in the middle of the arrival span: one value from a global aggregate.
-    mid = months.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first()
-    halfway = mid["lo"] if mid["lo"] == mid["hi"] else _middle_month(mid["lo"], mid["hi"])
-    incremental.update_resolution_table(recs, taxa, table, f"{out}/stage1", through_month=halfway)
-    incremental.update_resolution_table(recs, taxa, table, f"{out}/stage2")
-    incremental.update_resolution_table(recs, taxa, table, f"{out}/stage3")
-    return spark.read.parquet(table).select(*incremental.TABLE_COLUMNS)
-
-
-def _middle_month(lo: str | None, hi: str | None) -> str | None:
-    if lo is None or hi is None:
-        return None
-    a = int(lo[:4]) * 12 + int(lo[5:7]) - 1
-    b = int(hi[:4]) * 12 + int(hi[5:7]) - 1
-    m = (a + b) // 2
-    return f"{m // 12:04d}-{m % 12 + 1:02d}"
-
-
-def _enrichment_stream(spark: SparkSession, d: str, out: str) -> str:
-    """Run the enrichment stream over the records table twice (start, then restart)."""
     recs = _records(spark, d)
     bb = streams.prepared_backbone(_taxa(spark, d), f"{out}/backbone")
-    for _ in range(2):
-        folder = d.rstrip("/")
-        source = streams.record_stream(spark, f"{folder}/checklist_records.parque[t]", recs.schema, base_path=folder)
-        q = streams.start_enrichment(source, bb, f"{out}/enriched", f"{out}/checkpoint/enrich")
-        q.awaitTermination()
-    return f"{out}/enriched"
+    for part in streams.in_arrival_order(recs):
+        part.write.mode("append").parquet(f"{out}/arrived")
+        source = streams.record_stream(spark, f"{out}/arrived", recs.schema)
+        streams.start_enrichment(source, bb, f"{out}/enriched", f"{out}/checkpoint/enrich").awaitTermination()
+        yield f"{out}/enriched"
 
 
 def stream_enriched_records(spark: SparkSession, d: str) -> DataFrame:
-    """Records enriched by the streaming job, across a stop and restart."""
+    """Records enriched by the streaming job in the order of their arrival, across stops and restarts."""
     out = run_dir(spark, "stream_enrich_records")
-    return streams.read_enriched(spark, _enrichment_stream(spark, d, out))
+    for enriched in _enrichment_stream(spark, d, out):
+        pass
+    return streams.read_enriched(spark, enriched)
 
 
 def stream_checklist_grade_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Running record counts per checklist and grade kept by a stateful stream."""
+    """Running record counts per checklist and grade, kept by a stateful stream as records arrive."""
     out = run_dir(spark, "stream_grade_counts")
-    enriched_dir = _enrichment_stream(spark, d, out)
-    schema = streams.read_enriched(spark, enriched_dir).schema
-    for _ in range(2):
-        source = spark.readStream.schema(schema).parquet(f"{enriched_dir}/data/*/*.parquet")
-        q = streams.start_grade_counts(source, f"{out}/counts", f"{out}/checkpoint/counts")
-        q.awaitTermination()
+    for enriched in _enrichment_stream(spark, d, out):
+        schema = streams.read_enriched(spark, enriched).schema
+        source = spark.readStream.schema(schema).parquet(f"{enriched}/data/*/*.parquet")
+        streams.start_grade_counts(source, f"{out}/counts", f"{out}/checkpoint/counts").awaitTermination()
     return streams.read_grade_counts(spark, f"{out}/counts")

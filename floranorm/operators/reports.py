@@ -6,10 +6,12 @@ name or per record; none collects data to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from floranorm.functions.clean import clean_name
 from floranorm.functions.grading import AUTO_GRADES, normalize_score, percent_label
+from floranorm.session import spread
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
@@ -94,11 +96,10 @@ def approx_quantiles(long: DataFrame, quantiles: tuple[float, ...] = QUANTILES,
     ).select("service", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
 
 
-def name_record_counts(records: DataFrame, names: DataFrame, species_col: str = "species_name") -> DataFrame:
-    """Records per cleaned name, counted per raw name first and summed (null-safe)."""
+def name_record_counts(records: DataFrame, species_col: str = "species_name") -> DataFrame:
+    """``(cleaned_name, n_records)``: counted per raw name, which is then cleaned once, and summed."""
     raw = records.groupBy(F.col(species_col).alias("_raw")).agg(F.count(F.lit(1)).alias("_n"))
-    joined = raw.join(names, raw["_raw"].eqNullSafe(names["original_name"]))
-    return joined.groupBy("cleaned_name").agg(F.sum("_n").alias("n_records"))
+    return spread(raw).groupBy(clean_name("_raw").alias("cleaned_name")).agg(F.sum("_n").alias("n_records"))
 
 
 def grade_distribution(counts: DataFrame, resolutions: dict[str, DataFrame]) -> DataFrame:
@@ -126,15 +127,23 @@ def _n_distinct_with_null(col: str):
     return F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))
 
 
-def checklist_coverage(enriched: DataFrame, checklists: DataFrame) -> DataFrame:
-    """Per checklist: records resolved automatically, needing review or unresolved."""
+def _records_where(condition: Column) -> Column:
+    return F.coalesce(F.sum(F.when(condition, F.col("n_records"))), F.lit(0))
+
+
+def checklist_coverage(graded: DataFrame, checklists: DataFrame) -> DataFrame:
+    """Per checklist: records resolved automatically, needing review or unresolved.
+
+    This report and those on reviews, families and plots take ``graded``: groups of equal
+    records with their number ``n_records`` and the ``tnrs_`` fields of their name.
+    """
     grade = F.col("tnrs_match_type")
-    per = enriched.groupBy("checklist_id").agg(
-        F.count(F.lit(1)).alias("n_records"),
+    per = graded.groupBy("checklist_id").agg(
         _n_distinct_with_null("cleaned_name").cast("bigint").alias("n_names"),
-        F.count_if(grade.isin(*AUTO_GRADES)).alias("n_auto"),
-        F.count_if(grade == "fuzzy_needs_review").alias("n_review"),
-        F.count_if(grade.isin("unresolved_low_score", "unresolved_no_match")).alias("n_unresolved"),
+        _records_where(grade.isin(*AUTO_GRADES)).alias("n_auto"),
+        _records_where(grade == "fuzzy_needs_review").alias("n_review"),
+        _records_where(grade.isin("unresolved_low_score", "unresolved_no_match")).alias("n_unresolved"),
+        F.sum("n_records").alias("n_records"),
     )
     titles = checklists.groupBy("checklist_id").agg(F.min("title").alias("title"))
     return per.join(titles, "checklist_id", "left").select(
@@ -142,13 +151,13 @@ def checklist_coverage(enriched: DataFrame, checklists: DataFrame) -> DataFrame:
     )
 
 
-def review_queue(enriched: DataFrame) -> DataFrame:
+def review_queue(graded: DataFrame) -> DataFrame:
     """Names needing review, with the records and checklists they affect, most first."""
-    need = enriched.filter(F.col("tnrs_match_type").isin("fuzzy_needs_review", "unresolved_low_score"))
+    need = graded.filter(F.col("tnrs_match_type").isin("fuzzy_needs_review", "unresolved_low_score"))
     return (
         need.groupBy("cleaned_name")
         .agg(
-            F.count(F.lit(1)).alias("n_records"),
+            F.sum("n_records").alias("n_records"),
             F.count_distinct("checklist_id").alias("n_checklists"),
             F.first("tnrs_matched_name").alias("matched_name"),
             F.first("tnrs_accepted_name").alias("accepted_name"),
@@ -167,26 +176,27 @@ def resolver_agreement(scored: DataFrame, confidence: DataFrame) -> DataFrame:
     return joined.withColumn("agree", F.col("tnrs_accepted") == F.col("gbif_accepted"))
 
 
-def family_summary(enriched: DataFrame) -> DataFrame:
+def family_summary(graded: DataFrame) -> DataFrame:
     """Records, distinct accepted names and distinct raw names per checklist and family."""
-    return enriched.groupBy("checklist_id", F.col("tnrs_family").alias("family")).agg(
-        F.count(F.lit(1)).alias("n_records"),
+    return graded.groupBy("checklist_id", F.col("tnrs_family").alias("family")).agg(
+        F.sum("n_records").alias("n_records"),
         F.count_distinct("tnrs_accepted_name").alias("n_accepted"),
         _n_distinct_with_null("species_name").cast("bigint").alias("n_raw_names"),
     )
 
 
-def plot_richness(enriched: DataFrame) -> DataFrame:
+def plot_richness(graded: DataFrame) -> DataFrame:
     """Distinct accepted taxa per plot among usable matches, and unresolved records."""
     usable = F.col("tnrs_match_type").isin(*AUTO_GRADES)
     return (
-        enriched.filter(F.col("plot_id").isNotNull())
+        graded.filter(F.col("plot_id").isNotNull())
         .groupBy("checklist_id", "plot_id")
         .agg(
-            F.count(F.lit(1)).alias("n_records"),
             F.count_distinct(F.when(usable, F.col("tnrs_accepted_name"))).alias("n_taxa"),
-            F.count_if(~F.coalesce(usable, F.lit(False))).alias("n_unresolved"),
+            _records_where(~F.coalesce(usable, F.lit(False))).alias("n_unresolved"),
+            F.sum("n_records").alias("n_records"),
         )
+        .select("checklist_id", "plot_id", "n_records", "n_taxa", "n_unresolved")
     )
 
 

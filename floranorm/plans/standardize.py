@@ -117,6 +117,16 @@ def _score_fields(best_cols: DataFrame, min_score_auto: float, min_score_keep: f
     )
 
 
+def grade_best(
+    names: DataFrame,
+    found: DataFrame,
+    min_score_auto: float = MIN_SCORE_AUTO,
+    min_score_keep: float = MIN_SCORE_KEEP,
+) -> DataFrame:
+    """Scored resolution of ``names`` by the best of their candidates in ``found``."""
+    return _score_fields(_attach(names, best_candidates(found)), min_score_auto, min_score_keep)
+
+
 def resolve_by_score(
     names: DataFrame,
     backbone: DataFrame,
@@ -132,8 +142,8 @@ def resolve_by_score(
     With ``backbone_ready`` the backbone is a prepared single-source backbone.
     """
     bb = backbone if backbone_ready else select_source(backbone, source)
-    best = best_matches(names, bb, k, stage_dir=stage_dir, backbone_ready=backbone_ready)
-    return _score_fields(_attach(names, best), min_score_auto, min_score_keep)
+    tables = match_tables(names, bb, k, stage_dir, backbone_ready=backbone_ready)
+    return grade_best(names, candidates(tables), min_score_auto, min_score_keep)
 
 
 def standardize_by_score(

@@ -40,16 +40,22 @@ ENRICHED_COLUMNS = (
 )
 
 
-def record_stream(
-    spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None, base_path: str | None = None
-) -> DataFrame:
-    """Records arriving as Parquet files below ``path`` (a folder or a glob).
-
-    ``base_path`` names the folder a glob starts from when it matches files directly.
-    """
+def in_arrival_order(records: DataFrame, parts: int = 4) -> list[DataFrame]:
+    """Records cut into about equal parts by ``ingested_at``, earliest first, to be streamed one by one."""
+    arrived = F.unix_micros("ingested_at")
+    shares = [i / parts for i in range(1, parts)]
+    cuts = records.agg(F.percentile_approx(arrived, shares).alias("cuts")).first()["cuts"] or []
+    edges = [F.timestamp_micros(F.lit(c)) for c in sorted(set(cuts))]
+    at = F.col("ingested_at")
+    if not edges:
+        return [records]
+    between = [records.where((at > low) & (at <= high)) for low, high in zip(edges, edges[1:])]
+    return [records.where(at.isNull() | (at <= edges[0])), *between, records.where(at > edges[-1])]
+
+
+def record_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Records arriving as Parquet files below ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
-    if base_path:
-        reader = reader.option("basePath", base_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

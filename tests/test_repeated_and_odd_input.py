@@ -5,6 +5,8 @@ Names and file contents are made up for the tests.
 
 from datetime import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from floranorm import jobs
@@ -118,6 +120,46 @@ def test_replayed_batch_leaves_committed_files_alone(spark, tmp_path):
     assert streams.read_enriched(spark, str(tmp_path / "out")).count() == 1
 
 
+def test_stream_keeps_arrival_order_and_survives_a_failed_batch(spark, tmp_path):
+    """The second of three parts fails after its names are resolved; a restart completes it."""
+    rows = [(i, 1, "Rosa alba" if i % 2 else "Carex nigra", 1 + i) for i in range(9)]
+    made = records(spark, rows[::-1])
+    backbone = streams.prepared_backbone(taxa(spark, FLORA), str(tmp_path / "backbone"))
+    parts = streams.in_arrival_order(made, 3)
+    assert [sorted(r.record_id for r in p.collect()) for p in parts] == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
+
+    def run(columns=streams.ENRICHED_COLUMNS):
+        source = streams.record_stream(spark, str(tmp_path / "in"), made.schema)
+        out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+        streams.start_enrichment(source, backbone, out, checkpoint, columns=columns).awaitTermination()
+
+    for number, part in enumerate(parts):
+        part.write.mode("append").parquet(str(tmp_path / "in"))
+        if number == 1:
+            with pytest.raises(StreamingQueryException):
+                run(columns=("no such column",))
+        run()
+    by_batch = spark.read.parquet(str(tmp_path / "out" / "data")).orderBy("record_id").collect()
+    assert [(r.record_id, r.batch_id, r.tnrs_matched_name) for r in by_batch] == [(i, i // 3, n) for i, _, n, _ in rows]
+
+
+def test_update_stopped_between_months_goes_on(spark, tmp_path):
+    """One month's folder is missing, as after a stop; the next update adds it and nothing else."""
+    made = records(spark, [(1, 1, "Rosa alba", 2), (2, 1, None, 3), (3, 1, "Rosa alba", 9)])
+    later = made.where("record_id = 2").withColumns({"species_name": F.lit("Carex nigra"), "ingested_at": F.lit(datetime(2024, 7, 1))})
+    made, table = made.unionByName(later), tmp_path / "table"
+    incremental.update_resolution_table(made.where("ingested_at < '2024-06-01'"), taxa(spark, FLORA), str(table), str(tmp_path / "s1"))
+    assert [p.name for p in table.glob("month=*")] == ["month=2024-05"]
+    before = sorted(table.rglob("part-*"))
+    got = incremental.update_resolution_table(made, taxa(spark, FLORA), str(table), str(tmp_path / "s2")).orderBy("first_seen").collect()
+    assert [(r.cleaned_name, r.matched_name, r.first_seen.month) for r in got] == [
+        ("Rosa alba", "Rosa alba", 5),
+        (None, None, 5),
+        ("Carex nigra", "Carex nigra", 7),
+    ]
+    assert set(before) < set(table.rglob("part-*"))
+
+
 def test_corrections_are_merged_into_current_records(spark, tmp_path):
     made = records(spark, [(1, 1, "Rosa alba", 2), (1, 1, "Rosa alba", 2), (2, 1, "Carex nigra", 3)])
     corrected = made.where("record_id = 1").limit(1).withColumns({"revision": F.lit(2), "species_name": F.lit("Rosa canina")})
