@@ -34,6 +34,7 @@ from floranorm.plans import incremental, process, saved, standardize
 from floranorm.streaming import records as streams
 from floranorm.session import run_dir, write_table
 from floranorm.sources import uploads as up
+from floranorm.sources.backbone import backbone_at
 from floranorm.sources.backbone import select_source as _select_source
 from floranorm.sources.delimited import read_exported_csv, write_checklist
 from floranorm.sources.tables import read_table
@@ -736,6 +737,42 @@ def coverage_by_source(spark: SparkSession, d: str, k: int = 2) -> DataFrame:
     return reports.source_coverage(allb, names_df, taxa.select("source").distinct())
 
 
+def author_agreement_per_name(spark: SparkSession, d: str) -> DataFrame:
+    """Names given with an author: whether the match has it, and whether author matching changed the match."""
+    return standardize.author_agreement(_cleaned_names(spark, d), _taxa(spark, d))
+
+
+def changes_per_checklist(spark: SparkSession, d: str, since: str = "2025-01-01T00:00:00Z", source: str = "wcvp") -> DataFrame:
+    """Names of each checklist whose accepted name is another one than with the backbone of ``since``."""
+    out = run_dir(spark, "checklist_changes")
+    groups = _records(spark, d).groupBy("checklist_id", "species_name").agg(F.count(F.lit(1)).alias("n"))
+    named = groups.groupBy("checklist_id", clean_name("species_name").alias("cleaned_name"))
+    counts = write_table(named.agg(F.sum("n").alias("n_records")), f"{out}/counts")
+    names = counts.select("cleaned_name", F.col("cleaned_name").alias("original_name")).distinct()
+    now = _taxa(spark, d)
+    versions = {"old": backbone_at(now, read_table(spark, d, "taxa_history"), since), "new": now}
+    old, new = (
+        standardize.resolve_by_score(names, backbone, source, stage_dir=f"{out}/{age}").select(
+            F.col("cleaned_name").alias(f"{age}_name"),
+            F.col("accepted_name").alias(f"{age}_accepted_name"),
+            F.col("match_type").alias(f"{age}_match_type"),
+        )
+        for age, backbone in versions.items()
+    )
+    differ = old.join(new, old["old_name"].eqNullSafe(new["new_name"])).where(
+        ~F.col("old_accepted_name").eqNullSafe(F.col("new_accepted_name"))
+    )
+    return counts.join(differ, counts["cleaned_name"].eqNullSafe(differ["old_name"])).select(
+        "checklist_id",
+        "cleaned_name",
+        "old_accepted_name",
+        "new_accepted_name",
+        "old_match_type",
+        "new_match_type",
+        "n_records",
+    )
+
+
 # ---- records --------------------------------------------------------------------
 
 

@@ -275,3 +275,34 @@ def match_with_authors(
         "accepted_name",
         F.col("resolved_family").alias("family"),
     )
+
+
+def author_agreement(cleaned: DataFrame, backbone: DataFrame, source: str = "wcvp", max_distance: int = 1) -> DataFrame:
+    """Per name given with an author: whether its match has that author, and what author matching changed.
+
+    Authors are compared by their letters alone, in lower case.
+    """
+    tables = match_tables(cleaned, select_source(backbone, source), max_distance)
+    given = tables.names.where(F.col("name_author").rlike(r"\p{L}")).select("cleaned_name", F.col("name_author").alias("given_author"))
+    found = candidates(tables, genus_fallback=False)
+    chosen = best_candidates(found).select(
+        "cleaned_name", "taxon_id", "accepted_name", F.col("canonical_name").alias("matched_name"), F.col("authorship").alias("matched_author")
+    )
+    plain = best_candidates(found, use_author=False).select(
+        "cleaned_name", F.col("taxon_id").alias("plain_id"), F.col("accepted_name").alias("plain_accepted")
+    )
+    letters = {c: F.regexp_replace(F.lower(c), r"\P{L}", "") for c in ("given_author", "matched_author")}
+    changed = F.coalesce(F.col("taxon_id") != F.col("plain_id"), F.lit(False))
+    return (
+        given.join(chosen, "cleaned_name", "left")
+        .join(plain, "cleaned_name", "left")
+        .select(
+            "cleaned_name",
+            "given_author",
+            "matched_name",
+            "matched_author",
+            F.when(letters["matched_author"] != "", letters["given_author"] == letters["matched_author"]).alias("author_matches"),
+            changed.alias("taxon_changed"),
+            (changed & ~F.col("accepted_name").eqNullSafe(F.col("plain_accepted"))).alias("accepted_name_changed"),
+        )
+    )

@@ -46,3 +46,18 @@ def read_backbone(
 def select_source(backbone: DataFrame, source: str = "wcvp") -> DataFrame:
     """Rows of one authority, compared exactly (case-sensitive, no trimming)."""
     return backbone.filter(F.col("source") == F.lit(source))
+
+
+def backbone_at(backbone: DataFrame, history: DataFrame, at: str) -> DataFrame:
+    """The backbone as it was at a time (text with its UTC offset).
+
+    ``history`` holds replaced rows with ``version_id`` and ``replaced_at``. Where several rows of a
+    taxon were valid, the one updated last counts, then the row still in use, then the latest version.
+    """
+    then = F.lit(at).cast("timestamp")
+    columns = backbone.columns
+    kept = backbone.where(F.col("updated_at") <= then).select(*columns, F.lit(None).cast("bigint").alias("version_id"))
+    replaced = history.where((F.col("updated_at") <= then) & (F.col("replaced_at") > then)).select(*columns, "version_id")
+    order = F.struct("updated_at", F.col("version_id").isNull(), "version_id")
+    valid = kept.unionByName(replaced).groupBy("taxon_id").agg(F.max_by(F.struct(*columns), order).alias("row"))
+    return valid.select("row.*")

@@ -69,23 +69,14 @@ def csv_lines(df: DataFrame) -> tuple[str, DataFrame]:
     return header, df.select(line.alias("value"))
 
 
-def _with_headers(header: str, group_col: str | None):
-    """Arrow-batched pass that adds a header row before the data of every output file.
+def _with_headers(header: str, group_col: str):
+    """Arrow-batched pass that adds a header row for every group value a task meets.
 
-    Without a group column a task writes one file, so its first row is the header.
-    With one, a task writes one file per group value; the pass emits a header row per
-    value it meets (``_h = 0``) and a later sort within the task puts it first.
+    A task writes one file per value; header rows have ``_h = 0``, and a later sort within the
+    task puts them first.
     """
     import pandas as pd
 
-    def plain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = True
-        for batch in batches:
-            if first:
-                yield pd.DataFrame({"value": [header]})
-                first = False
-            yield batch
-
     def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set = set()
         for batch in batches:
@@ -95,7 +86,7 @@ def _with_headers(header: str, group_col: str | None):
                 yield pd.DataFrame({group_col: new, "value": header, "_h": 0})
             yield batch.assign(_h=1)
 
-    return plain if group_col is None else grouped
+    return grouped
 
 
 def write_checklist(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -108,12 +99,10 @@ def write_checklist(df: DataFrame, path: str, partition_by: str | None = None) -
     """
     if partition_by is None:
         header, lines = csv_lines(df)
-        (
-            lines.mapInPandas(_with_headers(header, None), "value string")
-            .write.mode("overwrite")
-            .option("lineSep", "\n")
-            .text(path)
-        )
+        # A task writes one file; the low 33 bits of this id number the rows of a task.
+        is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        value = F.when(is_first, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value"))
+        lines.select(value.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
         return
     data = df.drop(partition_by)
     header, _ = csv_lines(data)
