@@ -26,7 +26,6 @@ from floranorm.operators.matching import (
     match_tables,
     rank_candidates,
 )
-from floranorm.operators.names import distinct_names as _distinct_names
 from floranorm.operators.names import invalid_names, raw_name_table, valid_names as _valid_names
 from floranorm.operators.synonyms import resolve_synonym_chains as _chains
 from floranorm.operators.synonyms import resolve_synonyms as _resolve_synonyms
