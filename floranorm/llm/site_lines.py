@@ -30,18 +30,27 @@ def boilerplate_lines(
 ) -> DataFrame:
     """``(host, boilerplate)``: keys of the lines that more than ``ratio`` of a host's pages have.
 
-    A line counts once for each page. A host has at most its mean number of lines per page,
+    A line counts once for each page, and pages with the same lines count as one: what stands on
+    many copies of one page is its content. A host has at most its mean number of lines per page,
     divided by ``ratio``, of them, so the array stays small on any host. Hosts without such
     lines have no row; pages without a host are left out.
     """
-    known = pages.where(pages[host].isNotNull()).select(pages[host].alias("host"), pages[text].alias("text"))
-    totals = known.groupBy("host").agg(F.count("*").alias("pages"))
-    lines = known.select(
-        "host", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _line_key))).alias("line")
-    ).where(F.col("line") != _line_key(F.lit("")))
-    counts = lines.groupBy("host", "line").agg(F.count("*").alias("having")).where(F.col("having") >= least_pages)
+    keys = F.array_distinct(F.transform(_lines(F.coalesce(pages[text], F.lit(""))), _line_key))
+    different = (
+        pages.where(pages[host].isNotNull())
+        .select(pages[host].alias("host"), F.array_remove(keys, _line_key(F.lit(""))).alias("lines"))
+        .distinct()
+    )
+    # A null beside each page's lines counts the page itself.
+    lines = different.select("host", F.explode(F.array_append("lines", F.lit(None).cast("bigint"))).alias("line"))
+    counts = write_table(
+        lines.groupBy("host", "line").agg(F.count("*").alias("having")).where(F.col("line").isNull() | (F.col("having") >= least_pages)),
+        run_dir(pages.sparkSession, "line_counts"),
+    )
+    totals = counts.where("line is null").select("host", F.col("having").alias("pages"))
     return (
-        counts.join(totals, "host")
+        counts.where("line is not null")
+        .join(totals, "host")
         .where(F.col("having") > ratio * F.col("pages"))
         .groupBy("host")
         .agg(F.collect_list("line").alias("boilerplate"))
@@ -55,8 +64,7 @@ def drop_boilerplate(
 
     ``page`` is a struct with the columns as given, whatever their names. Lines keep their
     order, and blank lines stay. A page without text keeps a null text; one without a host keeps
-    its text; one with nothing but boilerplate gets an empty text. Repeated rows are pages of
-    their own.
+    its text; one with nothing but boilerplate gets an empty text. Repeated rows all stay.
     """
     found = write_table(
         boilerplate_lines(pages, host, text, ratio, least_pages), run_dir(pages.sparkSession, "boilerplate")

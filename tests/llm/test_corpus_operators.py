@@ -77,6 +77,19 @@ def test_lines_are_judged_by_their_share_of_the_site(spark):
     assert site_lines.drop_boilerplate(pages.limit(0), host="boilerplate").count() == 0
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    copied = "menu\nnews of the day\nand more of it"
+    rows = [(i, copied + "\n" * (i % 2)) for i in range(30)] + [(i, f"menu\nown {i}") for i in range(30, 90)]
+    rows = [(i, t, "en", "large", len(t)) for i, t in rows] + [(i, "four copies", "en", "small", 11) for i in range(90, 94)]
+    docs = spark.createDataFrame(rows, DOCS)
+    got = {r.page.doc_id: r.text for r in site_lines.drop_boilerplate(docs, host="source").collect()}
+    assert got[0] == "news of the day\nand more of it" and got[1] == got[0] + "\n"
+    assert got[50] == "own 50" and got[90] == "four copies" and len(got) == len(rows)
+    cleaned = site_lines.drop_boilerplate(docs, host="source").select("page.doc_id", "text")
+    kept = {r.text for r in simhash.one_of_each_group(cleaned).collect()}
+    assert {got[0], "four copies"} <= kept and "" not in kept
+
+
 def test_tiling_catches_reordered_passages_and_uses_each_word_once():
     words = decontamination.word_hashes
     item = words("a b c d e f g h i j k l")
