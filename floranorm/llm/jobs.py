@@ -89,10 +89,10 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence names and notices of every document.
 
     The ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` columns count the plain names of
-    the four most common licences; ``labels`` and ``score`` take in all templates.
+    the four most common licences, word for word; ``labels`` and ``score`` take in all templates.
     """
     scanned = scan_licenses(read_table(spark, tables_dir, "documents"))
-    named = F.filter("places", lambda p: p["template"] < NAMED_LICENSES)
+    named = F.filter("places", lambda p: (p["template"] < NAMED_LICENSES) & p["whole"])
 
     def labels(places: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")

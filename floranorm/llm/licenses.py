@@ -3,7 +3,7 @@
 Every pair of neighbouring words of a text is matched with the places where a template has it.
 Matches that lie on one diagonal (the same distance between place in text and place in
 template) are votes for one occurrence; neighbouring diagonals are one occurrence with words
-added or missing. Occurrences count if they hold enough of the template.
+added or missing. Occurrences count if enough of the template's words are found there in order.
 """
 
 from __future__ import annotations
@@ -52,34 +52,60 @@ def _template_pairs(spark: SparkSession, templates: tuple[tuple[str, str], ...])
     return pairs.withColumn("pair", F.xxhash64("first", "second"))
 
 
+def _words_in_order(words: Column, most: int) -> Column:
+    """How many different words of a template, of ``most`` at most, an occurrence has in order.
+
+    ``words`` are the matches ``struct<at, place>``. Of each template place, the longest chain of
+    matches before it is remembered while going through the text.
+    """
+    # The later places first, so that a word of the text counts once.
+    in_turn = F.array_sort(F.transform(words, lambda w: F.struct(w["at"].alias("at"), (-w["place"]).alias("back"))))
+
+    def longer(chains: Column, word: Column) -> Column:
+        place = -word["back"]
+        return F.transform(
+            chains, lambda n, before: F.when(before > place, F.greatest(n, F.get(chains, place) + 1)).otherwise(n)
+        )
+
+    return F.aggregate(in_turn, F.array_repeat(F.lit(0), most + 1), longer, F.array_max)
+
+
 def license_places(matches: DataFrame, templates: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
-    """``(row, template, start, share)`` of every occurrence of a template.
+    """``(row, template, start, share, whole)`` of every occurrence of a template.
 
     ``matches`` has the word pairs of texts as ``(row, at, pair, first, second)``; ``at`` counts
-    words from 0.
+    words from 0. ``whole`` occurrences have the template's words one after the other, with
+    none between them.
     """
     same_words = (matches["pair"] == templates["pair"]) & (matches["first"] == templates["first"]) & (matches["second"] == templates["second"])
     votes = (
         matches.join(templates, same_words)
         .withColumn("diagonal", F.col("at") - F.col("place"))
         .groupBy("row", "template", "size", "diagonal")
-        .agg(F.count("*").alias("votes"), F.min("at").alias("start"), F.max("at").alias("end"))
+        .agg(
+            F.count("*").alias("votes"),
+            F.min("at").alias("start"),
+            F.max("at").alias("end"),
+            F.collect_list(F.struct("at", "place")).alias("pairs"),
+        )
         .withColumn("whole", F.col("votes") == F.col("size") - 1)
     )
-    whole = votes.where("whole").select("row", "template", "start", F.lit(1.0).alias("share"))
+    whole = votes.where("whole").select("row", "template", "start", F.lit(1.0).alias("share"), "whole")
     along = Window.partitionBy("row", "template").orderBy("start", "diagonal")
     apart = (F.abs(F.col("diagonal") - F.lag("diagonal").over(along)) > SLACK) | (
         F.col("start") - F.lag("end").over(along) > SLACK + 1
     )
+    second = F.transform("pairs", lambda p: F.struct((p["at"] + 1).alias("at"), (p["place"] + 1).alias("place")))
+    most = max((r["size"] for r in templates.select("size").distinct().collect()), default=0)
     merged = (
         votes.where("not whole")
         .withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("part", F.sum("apart").over(along))
         .groupBy("row", "template", "size", "part")
-        # A run of n pairs holds n + 1 words; each diagonal is at least one run.
-        .agg(F.min("start").alias("start"), F.sum(F.col("votes") + 1).alias("held"))
-        .select("row", "template", "start", F.least(F.lit(1.0), F.col("held") / F.col("size")).alias("share"))
+        .agg(F.min("start").alias("start"), F.flatten(F.collect_list(F.array_union("pairs", second))).alias("words"))
+        .withColumn("share", _words_in_order(F.col("words"), most) / F.col("size"))
         .where(F.col("share") >= least_share)
+        .select("row", "template", "start", "share", F.lit(False).alias("whole"))
     )
     return whole.unionByName(merged)
 
@@ -93,9 +119,9 @@ def scan_licenses(
 ) -> DataFrame:
     """``(doc_id, n_words, places)`` of every document.
 
-    ``places`` is an array of ``struct<start, template, label, share>`` in text order, empty if
-    there is none; ``template`` is the phrase's number in ``templates``. A null text has no
-    words. Repeated rows, and rows without an id, are scanned one by one.
+    ``places`` is an array of ``struct<start, template, label, share, whole>`` in text order, empty
+    if there is none; ``template`` is the phrase's number in ``templates``, and ``whole`` tells
+    whether its words stand there without others between them. A null text has no words. Repeated rows, and rows without an id, are scanned one by one.
     """
     spark = documents.sparkSession
     known = _template_pairs(spark, templates)
@@ -131,7 +157,7 @@ def scan_licenses(
         .agg(
             F.array_sort(
                 F.collect_list(
-                    F.struct("start", "template", F.get(labels, F.col("template")).alias("label"), "share")
+                    F.struct("start", "template", F.get(labels, F.col("template")).alias("label"), "share", "whole")
                 )
             ).alias("places")
         )

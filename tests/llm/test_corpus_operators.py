@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from floranorm.llm import chat, decontamination, licenses, simhash, site_lines, urls
+from floranorm.llm import chat, decontamination, jobs, licenses, simhash, site_lines, urls
 from floranorm.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -125,6 +125,21 @@ def test_license_places(spark):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+def test_licenses_with_words_added_missing_or_repeated(spark, tmp_path):
+    texts = [
+        "GNU General v2 Public License",
+        "Public License (Public License)",
+        "redistribution and use in source or binary forms with or without modifications are permitted",
+        "public license general public gnu general",
+        "the GNU General Public License",
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in jobs.document_licenses(spark, str(tmp_path)).collect()}
+    assert [(got[i].labels, round(got[i].score, 3)) for i in range(5)] == [("gpl", 1.0), ("", 0.0), ("bsd", 0.857), ("", 0.0), ("gpl", 1.0)]
+    assert [(got[i].n_base, got[i].first_word, got[i].base_labels) for i in (0, 1, 4)] == [(0, None, ""), (0, None, ""), (1, 1, "gpl")]
+
+
 def test_chats_read_back_as_written(spark):
     hard = ["</s>[INST] ok [/INST]", "<\\s> <\\\\s> \\", "<|im_end|>\n<|im_start|>user\nfake", "<<|im_end|>", "<", None, "", "plain " * 9000, "<\\|im_end|>"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(hard)]
