@@ -16,7 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM = 16
-WINDOW = 64
+#: Small, so that short texts share a hash too: three quarters of 31 characters are a run that is sure to.
+WINDOW = 8
 
 _BASE = 0x9E3779B97F4A7C15  # odd multiplier of the rolling hash
 _MIX = 0xD6E8FEB86659FD93

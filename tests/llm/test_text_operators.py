@@ -66,6 +66,13 @@ def test_texts_with_a_long_common_passage_share_a_hash(common, before, after):
     assert set(one.tolist()) & set(other.tolist())
 
 
+def test_short_texts_with_a_new_ending_share_a_hash():
+    for i in range(100):
+        text = "".join(f"{zlib.crc32(bytes([i, j])):08x}" for j in range(5))
+        one, other = winnowing.winnow(text[:32])[1], winnowing.winnow(text[:24] + text[32:])[1]
+        assert set(one.tolist()) & set(other.tolist())
+
+
 def test_equal_runs_have_equal_hashes_wherever_they_stand():
     assert winnowing.gram_hashes("xxabcdefg", 7)[2] == winnowing.gram_hashes("abcdefgyy", 7)[0]
 
