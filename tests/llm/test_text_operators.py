@@ -105,6 +105,16 @@ def test_personal_data_equals_a_plain_search(text):
     assert [s[:3] for s in personal_data.personal_spans(text) if s[0] in PLAIN] == plain
 
 
+def test_account_numbers_end_where_their_country_has_it():
+    # Well-known sample numbers, not real accounts.
+    spanish, british = "ES91 2100 0418 4502 0005 1332", "GB82 WEST 1234 5698 7654 32"
+    for after in (" BIC", " BANK", " BIC CAIXESBB", f" {british}", ""):
+        text = f"IBAN {spanish}{after}"
+        found = [text[start:end] for kind, start, end, _ in personal_data.personal_spans(text) if kind == "iban"]
+        assert found == [spanish, british][: 1 + (british in after)]
+    assert not [s for s in personal_data.personal_spans(spanish + "7") if s[0] == "iban"]
+
+
 def test_checksums_and_context(spark):
     text = "é card 4111 1111 1111 1111, not 4111 1111 1111 1112; IBAN DE89 3704 0044 0532 0130 00 or DE88370400440532013000"
     texts = spark.createDataFrame([(text,), (None,), ("",), ("7" * 50_000,), ("078-05-1120",), ("SSN 078-05-1120",)], "t string")
