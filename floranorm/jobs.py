@@ -793,7 +793,7 @@ def latest_record_version(spark: SparkSession, d: str) -> DataFrame:
     recs = _records(spark, d)
     out = run_dir(spark, "latest_record_versions")
     first = write_table(rec_ops.merge_current(None, recs.where("revision = 1")), f"{out}/first")
-    return write_table(rec_ops.merge_current(first, recs.where("revision <> 1")), f"{out}/current")
+    return write_table(rec_ops.merge_current(first, recs.where("not (revision <=> 1)")), f"{out}/current")
 
 
 # DuckDB SQL over the same tables: Record ids held by several rows, with distinct rows, revisions and name changes.

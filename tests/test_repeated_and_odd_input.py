@@ -166,3 +166,11 @@ def test_corrections_are_merged_into_current_records(spark, tmp_path):
     made.unionByName(corrected).write.parquet(str(tmp_path / "checklist_records.parquet"))
     got = jobs.latest_record_version(spark, str(tmp_path)).orderBy("record_id").collect()
     assert [(r.record_id, r.revision, r.species_name) for r in got] == [(1, 2, "Rosa canina"), (2, 1, "Carex nigra")]
+
+
+def test_records_without_a_revision_stay(spark, tmp_path):
+    made = records(spark, [(1, 1, "Rosa alba", 2), (2, 1, "Carex nigra", 3)])
+    unnumbered = made.withColumn("revision", F.lit(None).cast("int"))
+    unnumbered.unionByName(made.where("record_id = 1")).write.parquet(str(tmp_path / "checklist_records.parquet"))
+    got = jobs.latest_record_version(spark, str(tmp_path)).orderBy("record_id").collect()
+    assert [(r.record_id, r.revision) for r in got] == [(1, 1), (2, None)]
