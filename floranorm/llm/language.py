@@ -56,13 +56,16 @@ def learn_dictionaries(
     rows = labelled.where(F.col(language).isNotNull()).select(
         F.col(language).alias("language"), F.col(text).alias("text")
     )
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    # Null where there is no text, and so not counted.
+    different = F.count_distinct(F.when(F.col("text").isNotNull(), F.xxhash64("text")))
+    totals = rows.groupBy("language").agg(F.count("*").alias("rows"), different.alias("texts")).collect()
+    counts = {r["language"]: r["rows"] for r in totals}
     if not counts:
         return {}
     steps = 1 << 30
-    # Four times the wanted share: some of the rows hit have no text or are copies.
+    # Four times the wanted share of the different texts, so that chance leaves no language short.
     share = F.create_map(
-        *(F.lit(x) for k, n in counts.items() for x in (k, int(steps * min(1.0, 4 * documents / n))))
+        *(F.lit(x) for r in totals for x in (r["language"], int(steps * min(1.0, 4 * documents / max(1, r["texts"])))))
     )
     picked = (
         rows.withColumn("pick", F.xxhash64("text"))

@@ -40,6 +40,11 @@ def test_language_without_labelled_rows(spark):
     assert asked.select(identify_language(F.col("text"), {}).alias("f")).first().f.language == "und"
 
 
+def test_language_of_which_most_rows_are_copies(spark):
+    rows = [(i, GERMAN, "de") for i in range(900)] + [(i, f"{ENGLISH} {i}", "en") for i in range(900)] + [(i, None, "fr") for i in range(9)]
+    assert set(learn_dictionaries(spark.createDataFrame(rows, DOCS), documents=2)) == {"de", "en"}
+
+
 def kept_plainly(text, gram, window):
     hashes = winnowing.gram_hashes(text, gram)
     window = min(window, len(hashes))
