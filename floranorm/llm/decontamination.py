@@ -7,6 +7,8 @@ count in whatever order they stand.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import xxhash
@@ -27,10 +29,18 @@ SEED_BITS = 1 << 23
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: ASCII letters in lower case, digits and all non-ASCII bytes stay; the rest separates words.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without blanks: each character is a word.
+_UNSPACED = re.compile(
+    "[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
+#: Their punctuation, and wide forms of ASCII signs.
+_WIDE_SIGNS = re.compile("[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def word_hashes(text: str) -> np.ndarray:
-    """64-bit hash of every word, in text order."""
+    """64-bit hash of every word, in text order; of every character in scripts without blanks."""
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", _WIDE_SIGNS.sub(" ", text))
     words = text.encode("utf-8", "replace").translate(_WORD_BYTES).split()
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
@@ -59,10 +69,11 @@ def covered_share(document: np.ndarray, item: np.ndarray, least_run: int = LEAST
 
     The longest run of unused words that both have is marked as used in both, again and again,
     until none of ``least_run`` words is left. Its length is found by bisection: where both
-    share a run, they share all shorter ones in it.
+    share a run, they share all shorter ones in it. An item with fewer words is sought as a whole.
     """
     if not len(item):
         return 0.0
+    least_run = min(least_run, len(item))
     used_document, used_item = np.zeros(len(document), bool), np.zeros(len(item), bool)
     longest = min(len(document), len(item))
     while longest >= least_run:
@@ -86,19 +97,33 @@ def covered_share(document: np.ndarray, item: np.ndarray, least_run: int = LEAST
     return float(used_item.mean())
 
 
-def _seeds(text: Column, least_run: int, wanted: bytes | None = None) -> Column:
-    """Hashes of all runs of a text; with ``wanted``, only those whose bit is set there."""
+def _item_seeds(text: Column, least_run: int) -> Column:
+    """``struct<length, seeds>``: hashes of all runs of an item, or of the whole item if it is shorter."""
+
+    @F.pandas_udf("length int, seeds array<bigint>")
+    def seeds(texts: pd.Series) -> pd.DataFrame:
+        words = [word_hashes(t) for t in texts]
+        lengths = [min(least_run, len(w)) for w in words]
+        runs = [run_hashes(w, n).view(np.int64) if n else [] for w, n in zip(words, lengths)]
+        return pd.DataFrame({"length": pd.Series(lengths, dtype="int32"), "seeds": pd.Series(runs, dtype=object)})
+
+    return seeds(text)
+
+
+def _seeds(text: Column, lengths: list[int], wanted: bytes) -> Column:
+    """Different hashes of all runs of these lengths in a text whose bit is set in ``wanted``."""
 
     @F.pandas_udf("array<bigint>")
     def seeds(texts: pd.Series) -> pd.Series:
-        bits = None if wanted is None else np.frombuffer(wanted, np.uint8)
+        bits = np.frombuffer(wanted, np.uint8)
 
         def of(text: str | None) -> np.ndarray:
-            runs = run_hashes(word_hashes(text or ""), least_run)
-            if bits is not None:
+            words, found = word_hashes(text or ""), [np.zeros(0, np.uint64)]
+            for length in lengths:
+                runs = run_hashes(words, length)
                 place = runs & np.uint64(SEED_BITS - 1)
-                runs = runs[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
-            return runs.view(np.int64)
+                found.append(runs[(bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)])
+            return np.unique(np.concatenate(found)).view(np.int64)
 
         return pd.Series([of(t) for t in texts], dtype=object)
 
@@ -139,21 +164,23 @@ def contaminated(
     """``(document, item_id, coverage)``: each document with each benchmark item it holds.
 
     ``document`` is a struct with all columns as given. Candidates are documents and items
-    that share a run of ``least_run`` words; both sides of that join are plain tables, so Spark
-    broadcasts the benchmark only if it is small. Null and empty texts, and items with fewer words
-    than such a run, match nothing. Repeated rows each get their own.
+    that share a run of ``least_run`` words, or all words of a shorter item; both sides of that join are plain tables, so Spark
+    broadcasts the benchmark only if it is small. Null and empty texts match nothing. Repeated rows each get their own.
     """
     folder = run_dir(documents.sparkSession, "contaminated")
     items = benchmark.where(benchmark[item_text].isNotNull()).select(
         benchmark[item_id].alias("item_id"), benchmark[item_text].alias("item_text")
     )
     item_seeds = write_table(
-        items.select(F.xxhash64("item_text").alias("item"), F.explode(_seeds(F.col("item_text"), least_run)).alias("seed")).distinct(),
+        items.select(F.xxhash64("item_text").alias("item"), _item_seeds(F.col("item_text"), least_run).alias("runs"))
+        .select("item", "runs.length", F.explode("runs.seeds").alias("seed"))
+        .distinct(),
         f"{folder}/seeds",
     )
+    lengths = sorted(r["length"] for r in item_seeds.select("length").distinct().collect())
     key = F.xxhash64(documents[text])
     found = write_table(
-        documents.select(key.alias("key"), F.explode(_seeds(documents[text], least_run, _seed_bits(item_seeds))).alias("seed"))
+        documents.select(key.alias("key"), F.explode(_seeds(documents[text], lengths, _seed_bits(item_seeds))).alias("seed"))
         .join(item_seeds, "seed")
         .select("key", "item")
         .distinct(),

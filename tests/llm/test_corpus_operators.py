@@ -112,6 +112,14 @@ def test_decontamination_keeps_clean_rows(spark):
     assert decontamination.decontaminate(docs, bench.limit(0)).count() == len(rows)
 
 
+def test_items_without_blanks_and_short_items_are_found(spark):
+    items = [(1, "光合作用把光能变成什么？"), (2, "Who wrote Faust?"), (3, "น้ำเดือดที่กี่องศา"), (4, "  ")]
+    rows = [(1, "问：光合作用把光能变成什么。答：化学能"), (2, "so who wrote 'Faust', then"), (3, "ถาม น้ำเดือดที่กี่องศา ตอบ"), (4, "who wrote it? Faust"), (5, "光能很多")]
+    docs = spark.createDataFrame([(i, t, "", "s", 1) for i, t in rows], DOCS)
+    found = decontamination.contaminated(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert sorted((r.document.doc_id, r.item_id, r.coverage) for r in found) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+
+
 def test_license_places(spark):
     notice = "Permission is hereby granted, free of charge, to any other person obtaining a copy"
     texts = ["MIT License mit-license", "GNU General Public Licence", "the GNU General Public License", notice, None, "", "mit " * 3000, "licénse ÀPACHE apache\x7flicense"]
