@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floranorm.llm.decontamination import contaminated
+from floranorm.llm.filter_audit import audit_orders, failure_masks, mask_counts
 from floranorm.llm.language import UNDETERMINED, identify_language, learn_dictionaries
 from floranorm.llm.licenses import scan_licenses
+from floranorm.llm.line_quality import LEAST_CONTENT, learn_field, line_quality
 from floranorm.llm.packing import pack_documents
 from floranorm.llm.personal_data import KINDS, find_personal_data
+from floranorm.llm.ranked_search import ranked_search
 from floranorm.llm.simhash import near_duplicate_groups
 from floranorm.llm.site_lines import drop_boilerplate
 from floranorm.llm.urls import judge_urls
@@ -22,6 +25,10 @@ LEAST_MARGIN = 0.01
 COUNTED_KINDS = KINDS[:4]
 NAMED_LICENSES = 4
 
+#: Texts with fewer words, or with more than this share of them in repeated windows, are not kept.
+LEAST_WORDS = 20
+MOST_REPEATED_PERCENT = 30
+
 #: (host, path, verdict): the rules that URLs are judged by first.
 URL_RULES = (
     ("net", "/", "block"),
@@ -124,3 +131,29 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or else by the character model."""
     return judge_urls(read_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item, by their common terms."""
+    return ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is worth keeping.
+
+    Very short and very repetitive documents fail at once; the others are kept if enough of
+    their words stand on lines that a field trained on labelled documents takes for content.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    field = learn_field(documents, read_table(spark, tables_dir, "labels"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    measured = documents.select("doc_id", line_quality(F.col("text"), field).alias("found"))
+    return measured.select("doc_id", "found.*").select(
+        "*", failed.alias("base_failed"), (~failed & (F.col("content_share") >= LEAST_CONTENT)).alias("kept")
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five filters removes, at every place in every order, per language."""
+    masks = failure_masks(read_table(spark, tables_dir, "documents"))
+    return audit_orders(mask_counts(masks, read_table(spark, tables_dir, "labels")))
