@@ -22,6 +22,10 @@ from floranorm.session import run_dir, write_table
 CELLS_PER_DOCUMENT = 16
 HASHES = 2
 
+#: Bits of the filter that texts pass before they are compared (32 MB at most, in every task). With more than some
+#: hundred million repeated texts it lets unique ones through as well, and the comparison sorts them out.
+FILTER_BITS = 1 << 28
+
 LEAST_WORDS = 100
 LEAST_DISTINCT_PERCENT = 80
 MOST_CAPITALS_PERCENT = 10
@@ -72,6 +76,19 @@ def possible_repeats(hashed: DataFrame) -> DataFrame:
     return hashed
 
 
+def _with_known_hash(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``hash0`` has its bit set in a filter of those in ``known``.
+
+    The filter is joined where the texts are, so that the others are never shuffled.
+    """
+    place = F.col("hash0").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    bits = known.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
+    near = texts.join(F.broadcast(bits), bucket == F.col("bucket"))
+    return near.where(F.getbit(byte, (position % 8).cast("int")) == 1).drop("bucket", "bits")
+
+
 def failure_masks(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", part: str = "lang") -> DataFrame:
     """``(doc_id, part, mask)`` of every row: the filters that its whole text fails.
 
@@ -88,11 +105,11 @@ def failure_masks(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
         texts.select("doc_id", "part", text_failures(F.col("text")).alias("mask"), *_hashes(F.col("text"))), f"{folder}/marked"
     )
     keys = ["doc_id", *(f"hash{i}" for i in range(HASHES))]
-    possible = write_table(possible_repeats(marked.where("doc_id is not null").select(*keys)), f"{folder}/possible")
-    # Whole texts move only here, one per task and text at most.
-    compared = texts.select("doc_id", "text", *_hashes(F.col("text"))).join(possible.distinct(), keys, "left_semi")
+    possible = write_table(possible_repeats(marked.where("doc_id is not null").select(*keys)).distinct(), f"{folder}/possible")
+    # Whole texts move only from here on.
+    compared = _with_known_hash(texts.select("doc_id", "text", *_hashes(F.col("text"))), possible).join(possible, keys, "left_semi")
     first = compared.groupBy("text").agg(F.min("doc_id").alias("doc_id")).select("doc_id", *_hashes(F.col("text")))
-    copies = write_table(possible.distinct().join(first, keys, "left_anti").withColumn("copy", F.lit(_bit(REPEATED))), f"{folder}/copies")
+    copies = write_table(possible.join(first, keys, "left_anti").withColumn("copy", F.lit(_bit(REPEATED))), f"{folder}/copies")
     return marked.join(copies, keys, "left").select(
         "doc_id", "part", F.col("mask").bitwiseOR(F.coalesce("copy", F.lit(0))).alias("mask")
     )
