@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floranorm.functions.clean import clean_name, squish, strip_qualifiers, strip_question_marks
 from floranorm.functions.grading import classify_by_confidence, classify_by_score, normalize_score
-from floranorm.operators import backbone_qa, records as rec_ops, reports
+from floranorm.operators import backbone_qa, catalogue, records as rec_ops, reports
 from floranorm.operators.keys import backbone_keys as _backbone_keys
 from floranorm.operators.keys import split_names as _split_names
 from floranorm.operators.matching import (
@@ -29,7 +29,8 @@ from floranorm.operators.matching import (
 from floranorm.operators.names import invalid_names, raw_name_table, valid_names as _valid_names
 from floranorm.operators.synonyms import resolve_synonym_chains as _chains
 from floranorm.operators.synonyms import resolve_synonyms as _resolve_synonyms
-from floranorm.plans import incremental, process, saved, standardize
+from floranorm.operators.spelling import suggest_spellings as _suggest_spellings
+from floranorm.plans import files, incremental, process, refresh, reviews, saved, standardize
 from floranorm.streaming import records as streams
 from floranorm.session import run_dir, write_table
 from floranorm.sources import uploads as up
@@ -614,15 +615,17 @@ def resolver_disagreements_by_records(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
-def _graded_groups(spark: SparkSession, d: str, job: str, *keys: str, records: DataFrame | None = None) -> DataFrame:
-    """Numbers of records per ``keys`` and raw name, with the resolution of that name.
+def _graded_groups(
+    spark: SparkSession, d: str, job: str, *keys: str, records: DataFrame | None = None, measures: tuple[Column, ...] = ()
+) -> DataFrame:
+    """Numbers of records, and ``measures`` of them, per ``keys`` and raw name, with the resolution of that name.
 
     Records are counted before their names are looked up, so that reports scan them once and
     never copy the enriched table.
     """
     recs = _records(spark, d) if records is None else records
     out = run_dir(spark, job)
-    groups = write_table(recs.groupBy(*keys, "species_name").agg(F.count(F.lit(1)).alias("n_records")), f"{out}/groups")
+    groups = write_table(recs.groupBy(*keys, "species_name").agg(F.count(F.lit(1)).alias("n_records"), *measures), f"{out}/groups")
     return process.enrich(groups, process.score_resolution_table(groups, _taxa(spark, d), f"{out}/stage"))
 
 
@@ -696,6 +699,28 @@ def plot_species_richness(spark: SparkSession, d: str) -> DataFrame:
     return reports.plot_richness(_graded_groups(spark, d, "plot_richness", "checklist_id", "plot_id", records=current))
 
 
+def plot_community_table(spark: SparkSession, d: str) -> DataFrame:
+    """Plot-by-taxon table of the current records, with cover and abundance summed per taxon.
+
+    Cover is summed as a decimal, so that redelivered or reordered records change nothing.
+    """
+    cover = F.sum(F.col("cover").try_cast("decimal(28,12)")).alias("cover")
+    measures = (cover, F.sum("abundance").alias("abundance"))
+    current = rec_ops.latest_versions(_records(spark, d))
+    return catalogue.community_table(
+        _graded_groups(spark, d, "community_table", "checklist_id", "plot_id", records=current, measures=measures)
+    )
+
+
+def merged_checklists(spark: SparkSession, d: str) -> DataFrame:
+    """One catalogue of the taxa in all checklists, from the current records."""
+    measures = (F.min("observed_at").alias("first_observed"), F.max("observed_at").alias("last_observed"))
+    current = rec_ops.latest_versions(_records(spark, d))
+    return catalogue.merged_catalogue(
+        _graded_groups(spark, d, "merge_checklists", "checklist_id", records=current, measures=measures)
+    )
+
+
 def top_recorded_names(spark: SparkSession, d: str, k: int = 10) -> DataFrame:
     """Most recorded cleaned names per checklist (ties share a rank)."""
     recs = _records(spark, d)
@@ -726,13 +751,10 @@ def coverage_by_source(spark: SparkSession, d: str, k: int = 2) -> DataFrame:
     # The authorities of a backbone are few (one row each in a sources table); each
     # gets its own cascade over the shared distinct names.
     sources = [r["source"] for r in taxa.select("source").distinct().collect()]
-    parts = []
+    allb = spark.createDataFrame([], "source string, cleaned_name string, kind string")
     for s in sorted(sources):
         best = standardize.best_matches(names_df, _select_source(taxa, s), k, stage_dir=f"{stage}/{s}")
-        parts.append(best.select(F.lit(s).alias("source"), "cleaned_name", "kind"))
-    allb = parts[0]
-    for p in parts[1:]:
-        allb = allb.unionByName(p)
+        allb = allb.unionByName(best.select(F.lit(s).alias("source"), "cleaned_name", "kind"))
     return reports.source_coverage(allb, names_df, taxa.select("source").distinct())
 
 
@@ -772,6 +794,26 @@ def changes_per_checklist(spark: SparkSession, d: str, since: str = "2025-01-01T
     )
 
 
+def refreshed_resolutions(spark: SparkSession, d: str, since: str = "2025-01-01T00:00:00Z", source: str = "wcvp") -> DataFrame:
+    """Resolution table of all cleaned names, built on the backbone of ``since`` and brought up to today's."""
+    out, now = run_dir(spark, "refresh_resolutions"), _taxa(spark, d)
+    then = backbone_at(now, read_table(spark, d, "taxa_history"), since)
+    old, new = (_select_source(b, source) for b in (then, now))
+    stored = refresh.build_table(_cleaned_names(spark, d), old, f"{out}/stored")
+    return refresh.refresh_table(stored, new, f"{out}/refreshed")
+
+
+def spelling_suggestions(spark: SparkSession, d: str, source: str = "wcvp", k: int = 2) -> DataFrame:
+    """Nearest known spellings of every recorded name that the backbone doesn't have."""
+    counts = reports.name_record_counts(_records(spark, d))
+    return _suggest_spellings(counts, _select_source(_taxa(spark, d), source), k, run_dir(spark, "suggest_spellings"))
+
+
+def authority_crosswalk(spark: SparkSession, d: str, from_source: str = "gbif", to_source: str = "wcvp") -> DataFrame:
+    """Taxa of one authority mapped to those of another."""
+    return backbone_qa.crosswalk(_taxa(spark, d), from_source, to_source)
+
+
 # ---- records --------------------------------------------------------------------
 
 
@@ -831,6 +873,14 @@ def upload_report(spark: SparkSession, d: str) -> DataFrame:
     return up.upload_report(up.parse_uploads(read_table(spark, d, "checklist_uploads")))
 
 
+def standardized_files(spark: SparkSession, d: str) -> DataFrame:
+    """Names of the original checklist files standardised, and every file exported with its own columns."""
+    made = files.standardize_files(
+        read_table(spark, d, "checklist_files"), read_table(spark, d, "checklists"), _taxa(spark, d), run_dir(spark, "checklist_files")
+    )
+    return made.records
+
+
 # ---- reviews --------------------------------------------------------------------
 
 
@@ -868,6 +918,24 @@ def review_thresholds(spark: SparkSession, d: str) -> DataFrame:
     return saved.learn_thresholds(read_table(spark, d, "scored_responses"), read_table(spark, d, "match_reviews"))
 
 
+def reviewed_records(spark: SparkSession, d: str) -> DataFrame:
+    """Every record with its final name: the saved answers corrected by the manual verdicts, written."""
+    chosen = reviews.choose_reviewed(read_table(spark, d, "scored_responses"), read_table(spark, d, "match_reviews"))
+    recs = _records(spark, d)
+    names = raw_name_table(recs)
+    final = chosen.drop("powo_uri").withColumnRenamed("cleaned_name", "_submitted")
+    named = names.join(final, names["cleaned_name"].eqNullSafe(final["_submitted"]), "left").drop("_submitted")
+    out = process.enrich(recs, named).select("record_id", "checklist_id", "species_name", "cleaned_name", *final.drop("_submitted").columns)
+    return write_table(out, f"{run_dir(spark, 'apply_review_verdicts')}/records")
+
+
+def calibrated_scores(spark: SparkSession, d: str) -> DataFrame:
+    """Saved scores turned into the chance that a reviewer accepts the match; the fit to held-out verdicts is written."""
+    answers, verdicts = read_table(spark, d, "scored_responses"), read_table(spark, d, "match_reviews")
+    write_table(reviews.calibration_fit(answers, verdicts), f"{run_dir(spark, 'calibrate_scores')}/fit")
+    return reviews.calibrate_scores(answers, verdicts)
+
+
 # ---- incremental and streaming ------------------------------------------------------
 
 

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floranorm.functions.clean import squish
+from floranorm.functions.names import author_distance
 from floranorm.operators.keys import backbone_keys
 from floranorm.operators.similarity import similar_key_pairs
+from floranorm.operators.synonyms import resolve_synonyms
+from floranorm.sources.backbone import select_source
 
 STANDARD_STATUSES = ("Accepted", "Synonym", "Unplaced", "Illegitimate", "Misapplied", "Doubtful")
 
@@ -109,3 +112,39 @@ def near_duplicates(backbone: DataFrame, stage_dir: str | None = None) -> DataFr
         .join(b, "key_b")
         .select("key_a", "key_b", "n_a", "n_b")
     )
+
+
+def crosswalk(backbone: DataFrame, from_source: str, to_source: str) -> DataFrame:
+    """Each taxon of one authority with the taxon of another that has the same name.
+
+    Of several, the one of equal rank comes first, then the nearest authorship, ``Accepted`` status
+    and the smallest id. ``same_accepted`` tells whether both authorities end at the same accepted name.
+    """
+    ours, theirs = (backbone_keys(resolve_synonyms(select_source(backbone, s))) for s in (from_source, to_source))
+    found = theirs.where("match_key is not null").select(
+        F.col("match_key").alias("_key"),
+        F.struct("taxon_id", "taxon_rank", "authorship", "status", "accepted_name").alias("to"),
+    )
+    distance = author_distance(F.col("authorship"), F.col("to.authorship"))
+    order = F.struct(
+        ~F.col("taxon_rank").eqNullSafe(F.col("to.taxon_rank")),
+        distance.isNull(),
+        distance,
+        ~F.coalesce(F.col("to.status") == "Accepted", F.lit(False)),
+        F.col("to.taxon_id"),
+    )
+    chosen = F.struct(F.col("to.taxon_id").alias("id"), distance.alias("distance"), F.col("to.accepted_name").alias("accepted"))
+    return (
+        ours.join(found, ours["match_key"] == found["_key"], "left")
+        .groupBy("taxon_id")
+        .agg(F.count("to").alias("n_candidates"), F.min_by(chosen, order).alias("to"), F.min("accepted_name").alias("accepted_name"))
+        .select(
+            "taxon_id",
+            F.col("to.id").alias("to_taxon_id"),
+            "n_candidates",
+            F.col("to.distance").alias("author_distance"),
+            "accepted_name",
+            F.col("to.accepted").alias("to_accepted_name"),
+            (F.col("accepted_name") == F.col("to.accepted")).alias("same_accepted"),
+        )
+    )

@@ -33,6 +33,11 @@ TABLE_COLUMNS = (
     "first_seen",
 )
 
+TABLE_SCHEMA = (
+    "cleaned_name string, matched_name string, accepted_name string, family string, taxonomic_status string, "
+    "overall_score double, match_type string, first_seen timestamp, month string"
+)
+
 
 def month_of(ts) -> F.Column:
     """Calendar month (UTC) of a timestamp, as ``yyyy-MM``."""
@@ -96,4 +101,6 @@ def update_resolution_table(
 
         with ThreadPoolExecutor(months_at_once) as pool:
             list(pool.map(add, months))
-    return spark.read.parquet(table_path)
+    # Without any record there is no table yet.
+    table = read_resolution_table(spark, table_path)
+    return spark.createDataFrame([], TABLE_SCHEMA) if table is None else table

@@ -17,7 +17,7 @@ from floranorm.operators.names import raw_name_table
 from floranorm.plans.standardize import resolve_by_confidence, resolve_by_score
 from floranorm.session import write_table
 from floranorm.sources.backbone import select_source
-from floranorm.sources.delimited import csv_lines, write_checklist
+from floranorm.sources.delimited import write_checklist
 
 
 def prefix_columns(df: DataFrame, prefix: str, keep: tuple[str, ...] = ("cleaned_name",)) -> DataFrame:
@@ -121,22 +121,11 @@ def process_checklists(
     """Resolve the names of all checklists once, then export each checklist on its own.
 
     Writes ``out_dir/csv/checklist_id=<id>/`` for every checklist in ``checklists`` (comma
-    separated, header, ``NA`` for nulls, UTF-8) in one job, and returns all enriched
-    records, including those of checklists not in ``checklists``.
+    separated, header, ``NA`` for nulls, UTF-8) in one job, also for those without records, and returns all
+    enriched records, including those of checklists not in ``checklists``.
     """
     enriched = process_checklist(records, backbone, out_dir, species_col, source, k)
     if columns is not None:
         enriched = enriched.select(*columns)
-    known = checklists.select("checklist_id").distinct()
-    exported = enriched.join(known, "checklist_id", "left_semi")
-    write_checklist(exported, f"{out_dir}/csv", partition_by="checklist_id")
-    # A checklist without records still gets its folder, with a header and no rows.
-    header, _ = csv_lines(exported.drop("checklist_id"))
-    without = known.join(exported.select("checklist_id").distinct(), "checklist_id", "left_anti")
-    (
-        without.select("checklist_id", F.lit(header).alias("value"))
-        .write.mode("append")
-        .partitionBy("checklist_id")
-        .text(f"{out_dir}/csv")
-    )
+    write_checklist(enriched, f"{out_dir}/csv", partition_by="checklist_id", groups=checklists)
     return enriched

@@ -41,10 +41,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return df.sparkSession.read.parquet(path)
     writer.parquet(path)
-    # The schema is known, so reading back needs no pass over the file footers.
+    # The schema is known, so reading back needs no pass over the file footers, and no file at all.
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

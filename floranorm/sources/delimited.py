@@ -12,8 +12,6 @@ the same value and timestamps to the microsecond with their UTC offset.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +19,9 @@ from pyspark.sql import types as T
 NA = "NA"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+#: Lines of one exported file, about.
+LINES_PER_FILE = 1_000_000
+
 
 def read_checklist(
     spark: SparkSession,
@@ -40,7 +41,8 @@ def read_checklist(
     return reader.csv(path)
 
 
-def _quote(c: Column) -> Column:
+def quote(c: Column) -> Column:
+    """Text in double quotes, with those inside doubled."""
     return F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
@@ -48,7 +50,7 @@ def _format_field(field: T.StructField) -> Column:
     c = F.col(f"`{field.name}`")
     dt = field.dataType
     if isinstance(dt, T.StringType):
-        text = _quote(c)
+        text = quote(c)
     elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
         text = F.date_format(c, TIMESTAMP_FORMAT)
     elif isinstance(dt, T.DateType):
@@ -58,69 +60,71 @@ def _format_field(field: T.StructField) -> Column:
     elif isinstance(dt, T.NumericType):
         text = c.cast("string")
     else:
-        text = _quote(F.to_json(c))
+        text = quote(F.to_json(c))
     return F.coalesce(text, F.lit(NA))
 
 
-def csv_lines(df: DataFrame) -> tuple[str, DataFrame]:
-    """Header line and a one-column DataFrame ``value`` of formatted lines."""
-    header = ",".join('"' + f.name.replace('"', '""') + '"' for f in df.schema.fields)
-    line = F.concat_ws(",", *[_format_field(f) for f in df.schema.fields])
-    return header, df.select(line.alias("value"))
-
-
-def _with_headers(header: str, group_col: str):
-    """Arrow-batched pass that adds a header row for every group value a task meets.
+def csv_header(names: list[str]) -> str:
+    """Header line of an export with these columns."""
+    return ",".join('"' + name.replace('"', '""') + '"' for name in names)
 
-    A task writes one file per value; header rows have ``_h = 0``, and a later sort within the
-    task puts them first.
-    """
-    import pandas as pd
-
-    def grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set = set()
-        for batch in batches:
-            new = [v for v in pd.unique(batch[group_col]) if v not in seen]
-            if new:
-                seen.update(new)
-                yield pd.DataFrame({group_col: new, "value": header, "_h": 0})
-            yield batch.assign(_h=1)
 
-    return grouped
+def csv_line(schema: T.StructType) -> Column:
+    """One row as a line of an export."""
+    return F.concat_ws(",", *[_format_field(f) for f in schema.fields])
 
 
-def write_checklist(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write ``df`` as comma-separated UTF-8 text, a header in every file, nulls as ``NA``.
+def write_grouped_lines(lines: DataFrame, headers: DataFrame, path: str, group: str) -> None:
+    """Write text lines to one folder ``<group>=<value>`` per group, a header first in every file.
 
-    With ``partition_by``, one folder ``<col>=<value>`` per value, all in one job. Rows
-    are range-partitioned on the column (and the first other column) first, so a large
-    group spreads over many tasks and small groups share one, instead of every task
-    writing a small file for every group.
+    ``lines`` has ``group`` and ``value``, ``headers`` one row per group with ``group`` and ``header``; a group without
+    lines gets a file with its header only. A large group is dealt out to several files, each of
+    them written by another task, and small groups share tasks.
     """
-    if partition_by is None:
-        header, lines = csv_lines(df)
-        # A task writes one file; the low 33 bits of this id number the rows of a task.
-        is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
-        value = F.when(is_first, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value"))
-        lines.select(value.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
-        return
-    data = df.drop(partition_by)
-    header, _ = csv_lines(data)
-    line = F.concat_ws(",", *[_format_field(f) for f in data.schema.fields])
-    key_type = df.schema[partition_by].dataType.simpleString()
-    ranged = df.repartitionByRange(F.col(partition_by), *[F.col(c) for c in data.columns[:1]])
-    formatted = ranged.select(F.col(partition_by), line.alias("value"))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = lines.groupBy(group).agg(F.count(F.lit(1)).alias("_lines"))
+    wanted = F.ceil(F.coalesce("_lines", F.lit(0)) / LINES_PER_FILE)
+    files = headers.join(counts, group, "left").withColumn("_files", F.least(F.greatest(wanted, F.lit(1)), F.lit(tasks)).cast("int"))
+    home = F.pmod(F.xxhash64(group), F.lit(tasks)).cast("int")
+    first = files.select(
+        group, F.col("header").alias("value"), F.lit(0).alias("_place"), F.explode(F.sequence(F.lit(0), F.col("_files") - 1)).alias("_file")
+    )
+    rest = lines.join(files.select(group, "_files"), group).select(
+        group, "value", F.lit(1).alias("_place"), F.pmod(F.xxhash64("value"), F.col("_files")).cast("int").alias("_file")
+    )
     (
-        formatted.mapInPandas(_with_headers(header, partition_by), f"{partition_by} {key_type}, value string, _h int")
-        .sortWithinPartitions(partition_by, "_h")
-        .select(partition_by, "value")
+        first.unionByName(rest)
+        .repartitionById(tasks, home + F.col("_file"))
+        .sortWithinPartitions(group, "_place")
+        .select(group, "value")
         .write.mode("overwrite")
-        .partitionBy(partition_by)
+        .partitionBy(group)
         .option("lineSep", "\n")
         .text(path)
     )
 
 
+def write_checklist(df: DataFrame, path: str, partition_by: str | None = None, groups: DataFrame | None = None) -> None:
+    """Write ``df`` as comma-separated UTF-8 text, a header in every file, nulls as ``NA``.
+
+    Without rows there is one file with the header. With ``partition_by``, one folder
+    ``<col>=<value>`` per value, all in one job: for each value in ``groups``, or else in ``df``.
+    """
+    data = df if partition_by is None else df.drop(partition_by)
+    header, line = csv_header(data.columns), csv_line(data.schema)
+    if partition_by is not None:
+        known = (df if groups is None else groups).select(partition_by).where(F.col(partition_by).isNotNull()).distinct()
+        write_grouped_lines(df.select(partition_by, line.alias("value")), known.withColumn("header", F.lit(header)), path, partition_by)
+        return
+    # A task writes one file; the low 33 bits of this id number the rows of a task.
+    is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    value = F.when(is_first, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value"))
+    df.select(line.alias("value")).select(value.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    spark = df.sparkSession
+    if spark.read.text(path).isEmpty():
+        spark.createDataFrame([(header,)], "value string").write.mode("append").option("lineSep", "\n").text(path)
+
+
 def _parse_field(raw: Column, field: T.StructField) -> Column:
     quoted = raw.startswith('"')
     text = F.when(raw == NA, F.lit(None).cast("string")).when(

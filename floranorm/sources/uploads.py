@@ -29,7 +29,7 @@ def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD), 1)
 
 
-def _unquote(raw: Column) -> Column:
+def unquote(raw: Column) -> Column:
     """Field text to value: quoted text literally, unquoted ``NA`` or empty as null."""
     inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw.rlike(QUOTED), inner).when((raw == "NA") | (raw == ""), F.lit(None).cast("string")).otherwise(raw)
@@ -57,7 +57,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     lines = F.transform(parts, lambda x: F.regexp_replace(x, "\r$", ""))
     dec = dec.withColumn("_lines", lines)
-    header = F.transform(_fields(F.try_element_at("_lines", F.lit(1))), _unquote)
+    header = F.transform(_fields(F.try_element_at("_lines", F.lit(1))), unquote)
     data = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
     keep = [c for c in uploads.columns if c != "content"]
     exploded = dec.select(*keep, "has_bom", header.alias("header"), F.posexplode_outer(data).alias("_i", "line"))
@@ -74,7 +74,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 def field(name: str) -> Column:
     """Value of the header field ``name`` on a parsed line; null when the header lacks it."""
     idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return F.when(idx > 0, _unquote(F.try_element_at(F.col("fields"), F.greatest(idx, F.lit(1)))))
+    return F.when(idx > 0, unquote(F.try_element_at(F.col("fields"), F.greatest(idx, F.lit(1)))))
 
 
 def checklist_lines(parsed: DataFrame) -> DataFrame:
