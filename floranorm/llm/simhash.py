@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -23,9 +24,9 @@ from floranorm.session import run_dir, write_table
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-#: Groups of segments; near fingerprints agree in all but ``MAX_DISTANCE`` of them. More groups
-#: make more keys for each fingerprint and fewer candidates for each key.
-GROUPS = 6
+#: Fewest and most groups of segments; near fingerprints agree in all but ``MAX_DISTANCE`` of them. More
+#: groups make more keys for each fingerprint and fewer candidates for each key.
+GROUPS = 6, 16
 
 _SEED = 42
 _LOW_BITS = 0x5555555555555555  # the lower bit of every two-bit segment
@@ -70,7 +71,19 @@ def _group_masks(max_distance: int, groups: int) -> list[int]:
     return [_signed(sum(chosen)) for chosen in combinations(masks, groups - max_distance)]
 
 
-def near_pairs(distinct: DataFrame, fingerprint: str, max_distance: int = MAX_DISTANCE, groups: int = GROUPS) -> DataFrame:
+def groups_for(fingerprints: int, max_distance: int = MAX_DISTANCE) -> int:
+    """The number of groups that makes the fewest keys and chance candidates for so many fingerprints.
+
+    A point of the grid has 48 bits of information, spread evenly over the groups. The pairs found are always the same.
+    """
+
+    def rows(groups: int) -> float:
+        return comb(groups, max_distance) * (1 + fingerprints / 2 ** (48 * (groups - max_distance) / groups))
+
+    return min(range(max(GROUPS[0], max_distance + 1), max(GROUPS[1], max_distance + 1) + 1), key=rows)
+
+
+def near_pairs(distinct: DataFrame, fingerprint: str, max_distance: int = MAX_DISTANCE, groups: int = GROUPS[0]) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, of distinct fingerprints that differ in 1 to ``max_distance`` bits.
 
     A point of the grid is written in the fingerprint's own 64 bits: each two-bit segment
@@ -122,7 +135,7 @@ def near_duplicate_groups(
         f"{folder}/fingerprints",
     )
     first = write_table(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), f"{folder}/first")
-    linked = connected_components(near_pairs(first, "fingerprint", max_distance))
+    linked = connected_components(near_pairs(first, "fingerprint", max_distance, groups_for(first.count(), max_distance)))
     # Fingerprints without a near one are components of their own.
     component = first.join(linked, first["fingerprint"] == linked["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
@@ -145,9 +158,16 @@ def one_of_each_group(
     """
     groups = near_duplicate_groups(documents, doc_id, text, words_per_shingle, max_distance)
     kept = write_table(
-        groups.where("doc_id = component_id").select("component_id").distinct(),
+        groups.where("doc_id = component_id").groupBy("component_id").agg(F.count("*").alias("rows")),
         run_dir(documents.sparkSession, "kept_of_groups"),
     )
-    same = documents[doc_id].cast("bigint") == kept["component_id"]
-    named = documents.join(kept, same, "left_semi").dropDuplicates([doc_id])
+
+    def rows_of(ids: DataFrame) -> DataFrame:
+        return documents.join(ids, documents[doc_id].cast("bigint") == ids["component_id"], "left_semi")
+
+    named = rows_of(kept.where("rows = 1"))
+    repeated = kept.where("rows > 1")
+    # Ids are unique in all but faulty tables, and then no text is shuffled to compare them.
+    if not repeated.isEmpty():
+        named = named.unionByName(rows_of(repeated).dropDuplicates([doc_id]))
     return named.unionByName(documents.where(documents[doc_id].isNull()))

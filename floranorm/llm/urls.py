@@ -2,7 +2,9 @@
 
 Rules settle the URLs they fit. What they accepted and rejected trains two variable-order
 Markov models of the characters of a URL, and every other URL goes to the side whose model
-explains it better.
+explains it better. The models don't see the domain and leading folders that rules decide by: they
+would only learn the rules again, and judge every other URL by its domain. What they learn best is
+which sites have rejected pages.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floranorm.session import run_dir, write_table
+from floranorm.session import run_dir, spread, write_table
 
 #: Characters of the longest context.
 ORDER = 4
@@ -52,6 +54,21 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return chosen
 
 
+def beyond_rules(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
+    """Host and path without what rules look at.
+
+    The host loses its top-level domain and any last labels that some rule names, the path any
+    first folders that some rule names.
+    """
+
+    def named(words: set[str]) -> str:
+        return "(?:" + "|".join(f"\\Q{w}\\E" for w in sorted(words - {""})) + ")"
+
+    labels, folders = named({w for h, _, _ in rules for w in h.split(".")}), named({w for _, p, _ in rules for w in p.split("/")})
+    site = F.regexp_replace(F.regexp_replace(host, "(?:^|[.])[^.]*$", ""), f"(?:(?:^|[.]){labels})+$", "")
+    return F.concat(site, F.regexp_replace(path, f"^(?:/{folders}(?=/|$))+", ""))
+
+
 def _grams(text: Column, order: int) -> Column:
     """For every character, its contexts of 0 to ``order`` characters, each followed by it."""
     padded = F.concat(F.lit(_EDGE * order), text)
@@ -114,7 +131,8 @@ def score_texts(texts: DataFrame, model: DataFrame, order: int = ORDER) -> DataF
     The planner must not choose: it doesn't see how much the texts grow when cut into grams.
     """
     sized = F.broadcast(model) if model.count() <= BROADCAST_GRAMS else model.hint("merge")
-    distinct = texts.where(F.length("text") > 0).select("text").distinct()
+    # Few bytes, but much work once they are cut into grams.
+    distinct = spread(texts.where(F.length("text") > 0).select("text").distinct())
     known = (
         distinct.select("text", F.inline(_grams(F.col("text"), order)))
         .join(sized, "gram")
@@ -138,10 +156,10 @@ def judge_urls(
 ) -> DataFrame:
     """``(page_id, host, path, rule, verdict, score, threshold)`` of every page.
 
-    The model reads host and path. The threshold is the score below which a share of
+    The model reads what is ``beyond_rules``. The threshold is the score below which a share of
     ``false_blocks`` of the accepted URLs held out of training would fall, but at most 0; every
     fifth URL, by hash, is held out. A URL without a fitting rule is blocked below it. URLs without
-    text to judge (null, or without ``://``) are allowed, and so is everything without a rule when
+    text to judge (null, without ``://``, or with nothing beyond what rules look at) are allowed, and so is everything without a rule when
     the rules accepted or rejected nothing to learn from. Repeated rows get equal verdicts.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
@@ -151,7 +169,7 @@ def judge_urls(
         .select("page_id", host.alias("host"), path.alias("path"))
         .select(
             "*",
-            F.concat("host", "path").alias("text"),
+            beyond_rules(F.col("host"), F.col("path"), rules).alias("text"),
             matching_rule(F.col("host"), F.col("path"), rules).alias("matched"),
         ),
         f"{folder}/judged",
