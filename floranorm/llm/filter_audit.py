@@ -22,7 +22,7 @@ from floranorm.session import run_dir, write_table
 CELLS_PER_DOCUMENT = 16
 HASHES = 2
 
-#: Bits of the filter that texts pass before they are compared (32 MB at most, in every task). With more than some
+#: Most bits of the filter that texts pass before they are compared (32 MB in every task). With more than some
 #: hundred million repeated texts it lets unique ones through as well, and the comparison sorts them out.
 FILTER_BITS = 1 << 28
 
@@ -81,7 +81,8 @@ def _with_known_hash(texts: DataFrame, known: DataFrame) -> DataFrame:
 
     The filter is joined where the texts are, so that the others are never shuffled.
     """
-    place = F.col("hash0").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    size = min(FILTER_BITS, 1 << (CELLS_PER_DOCUMENT * known.count()).bit_length())
+    place = F.col("hash0").bitwiseAND(F.lit(size - 1)) + 1
     bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
     bits = known.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("bits"))
     byte = F.conv(F.hex(F.substring(F.col("bits"), (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("bigint")
@@ -106,8 +107,8 @@ def failure_masks(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     )
     keys = ["doc_id", *(f"hash{i}" for i in range(HASHES))]
     possible = write_table(possible_repeats(marked.where("doc_id is not null").select(*keys)).distinct(), f"{folder}/possible")
-    # Whole texts move only from here on.
-    compared = _with_known_hash(texts.select("doc_id", "text", *_hashes(F.col("text"))), possible).join(possible, keys, "left_semi")
+    # Whole texts move only from here on. A semi join would be pushed below the filter, to all texts.
+    compared = _with_known_hash(texts.select("doc_id", "text", *_hashes(F.col("text"))), possible).join(possible, keys)
     first = compared.groupBy("text").agg(F.min("doc_id").alias("doc_id")).select("doc_id", *_hashes(F.col("text")))
     copies = write_table(possible.join(first, keys, "left_anti").withColumn("copy", F.lit(_bit(REPEATED))), f"{folder}/copies")
     return marked.join(copies, keys, "left").select(
