@@ -20,6 +20,7 @@ from floranorm.functions.grading import (
 )
 from floranorm.operators.matching import best_candidates, candidates, match_tables
 from floranorm.operators.names import is_valid_name, raw_name_table
+from floranorm.session import run_dir, write_table
 from floranorm.sources.backbone import select_source
 
 SCORE_COLUMNS = (
@@ -63,6 +64,11 @@ BEST_COLUMNS = (
 )
 
 
+def _written_names(names: DataFrame) -> DataFrame:
+    """``names`` written once: they are matched and then joined to their matches, and the records scanned for neither."""
+    return write_table(names, f"{run_dir(names.sparkSession, 'standardize')}/names")
+
+
 def _attach(names: DataFrame, best: DataFrame) -> DataFrame:
     """Left join of chosen candidates to names, null-safe on ``cleaned_name``."""
     b = best.withColumnRenamed("cleaned_name", "_b_name")
@@ -156,7 +162,7 @@ def standardize_by_score(
     k: int = 2,
 ) -> DataFrame:
     """One graded row per distinct raw name: the best candidate of the scored authority."""
-    names = raw_name_table(records, species_col)
+    names = _written_names(raw_name_table(records, species_col))
     return resolve_by_score(names, backbone, source, min_score_auto, min_score_keep, k)
 
 
@@ -200,7 +206,7 @@ def standardize_by_confidence(
     k: int = 2,
 ) -> DataFrame:
     """One graded row per distinct raw name: the first candidate of the confidence authority."""
-    names = raw_name_table(records, species_col)
+    names = _written_names(raw_name_table(records, species_col))
     return resolve_by_confidence(names, backbone, source, min_conf_auto, min_conf_keep, k)
 
 
@@ -219,7 +225,7 @@ def standardize_regional(
     ``suggest_names`` allows spelling suggestions within ``k`` edits; ``replace_synonyms``
     swaps a matched row for its accepted row (one hop) where there is one.
     """
-    names = raw_name_table(records, species_col)
+    names = _written_names(raw_name_table(records, species_col))
     valid = names.filter(is_valid_name("cleaned_name"))
     tables = match_tables(valid, select_source(backbone, source), k if suggest_names else 0)
     bb = tables.backbone
@@ -261,7 +267,7 @@ def match_with_authors(
     One row per distinct ``cleaned_name``; the best candidate orders by score, then (when
     ``author``) by author distance, then ``Accepted`` first and ``taxon_id``.
     """
-    names = cleaned.select("cleaned_name").distinct()
+    names = _written_names(cleaned.select("cleaned_name").distinct())
     tables = match_tables(names, select_source(backbone, source), max_distance)
     best = best_candidates(candidates(tables, genus_fallback=False), use_author=author)
     joined = _attach(names, best)
