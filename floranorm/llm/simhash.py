@@ -157,17 +157,14 @@ def one_of_each_group(
     Of rows that repeat this id one stays. Rows without an id can't be told apart and all stay.
     """
     groups = near_duplicate_groups(documents, doc_id, text, words_per_shingle, max_distance)
-    kept = write_table(
-        groups.where("doc_id = component_id").groupBy("component_id").agg(F.count("*").alias("rows")),
-        run_dir(documents.sparkSession, "kept_of_groups"),
+    ids = groups.where("doc_id is not null").groupBy(F.col("doc_id").alias("id")).agg(
+        F.count("*").alias("rows"), F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first")
     )
-
-    def rows_of(ids: DataFrame) -> DataFrame:
-        return documents.join(ids, documents[doc_id].cast("bigint") == ids["component_id"], "left_semi")
-
-    named = rows_of(kept.where("rows = 1"))
-    repeated = kept.where("rows > 1")
-    # Ids are unique in all but faulty tables, and then no text is shuffled to compare them.
-    if not repeated.isEmpty():
-        named = named.unionByName(rows_of(repeated).dropDuplicates([doc_id]))
-    return named.unionByName(documents.where(documents[doc_id].isNull()))
+    # Most ids are unique and stay. Texts are joined with the others only, which are few enough to go to them.
+    others = write_table(ids.where("not first or rows > 1"), run_dir(documents.sparkSession, "other_ids"))
+    repeated = others.where("first")
+    same = documents[doc_id].cast("bigint") == others["id"]
+    kept = documents.join(others, same, "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(documents.join(repeated, same, "left_semi").dropDuplicates([doc_id]))
