@@ -23,7 +23,9 @@ from floranorm.operators.matching import (
     match_exact as _match_exact,
     match_fuzzy as _match_fuzzy,
     match_higher_rank as _match_higher_rank,
+    match_kinds_by_source,
     match_tables,
+    match_tables_by_source,
     rank_candidates,
 )
 from floranorm.operators.names import invalid_names, raw_name_table, valid_names as _valid_names
@@ -548,8 +550,9 @@ def _resolutions(spark: SparkSession, d: str, stage: str):
     """Per cleaned name: scored (wcvp) and confidence (gbif) resolutions, written once."""
     taxa = _taxa(spark, d)
     cleaned = write_table(_cleaned_names(spark, d).withColumn("original_name", F.col("cleaned_name")), f"{stage}/names")
-    tnrs = write_table(standardize.resolve_by_score(cleaned, taxa), f"{stage}/tnrs")
-    gbif = write_table(standardize.resolve_by_confidence(cleaned, taxa, extra=True), f"{stage}/gbif")
+    tables = match_tables_by_source(cleaned, taxa, ("wcvp", "gbif"), stage_dir=f"{stage}/match")
+    tnrs = write_table(standardize.grade_best(cleaned, candidates(tables["wcvp"])), f"{stage}/tnrs")
+    gbif = write_table(standardize.grade_first(cleaned, candidates(tables["gbif"]), extra=True), f"{stage}/gbif")
     return cleaned, tnrs, gbif
 
 
@@ -748,14 +751,8 @@ def coverage_by_source(spark: SparkSession, d: str, k: int = 2) -> DataFrame:
     taxa = _taxa(spark, d)
     stage = run_dir(spark, "source_coverage")
     names_df = write_table(_cleaned_names(spark, d), f"{stage}/names")
-    # The authorities of a backbone are few (one row each in a sources table); each
-    # gets its own cascade over the shared distinct names.
-    sources = [r["source"] for r in taxa.select("source").distinct().collect()]
-    allb = spark.createDataFrame([], "source string, cleaned_name string, kind string")
-    for s in sorted(sources):
-        best = standardize.best_matches(names_df, _select_source(taxa, s), k, stage_dir=f"{stage}/{s}")
-        allb = allb.unionByName(best.select(F.lit(s).alias("source"), "cleaned_name", "kind"))
-    return reports.source_coverage(allb, names_df, taxa.select("source").distinct())
+    kinds = match_kinds_by_source(names_df, taxa, k, f"{stage}/match")
+    return reports.source_coverage(kinds, names_df, taxa.select("source").distinct())
 
 
 def author_agreement_per_name(spark: SparkSession, d: str) -> DataFrame:

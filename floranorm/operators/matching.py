@@ -166,6 +166,50 @@ def match_tables(
     return MatchTables(names, bb, pairs, k)
 
 
+def fuzzy_pairs_by_source(names: DataFrame, bb: DataFrame, k: int, stage_dir: str | None = None) -> DataFrame:
+    """``(source, qkey, tkey, distance)``: ``fuzzy_pairs`` for every source of ``bb``, found in one search.
+
+    Keys that every source has exactly are not searched for.
+    """
+    keys = bb.where(F.col("match_key").isNotNull()).select("source", "match_key").distinct()
+    everywhere = keys.groupBy("match_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == keys.select("source").distinct().count())
+    wanted = distinct_keys(names).join(everywhere, "match_key", "left_anti")
+    pairs = similar_key_pairs(wanted, distinct_keys(bb), k, stage_dir=stage_dir)
+    held = pairs.join(keys.withColumnRenamed("match_key", "tkey"), "tkey")
+    return held.join(keys.withColumnRenamed("match_key", "qkey"), ["source", "qkey"], "left_anti").select("source", "qkey", "tkey", "distance")
+
+
+def match_tables_by_source(
+    cleaned: DataFrame, backbone: DataFrame, sources: tuple[str, ...], k: int = 2, stage_dir: str | None = None
+) -> dict[str, MatchTables]:
+    """``match_tables`` of a few sources: names are parsed and close keys searched once for all of them."""
+    stage = stage_dir or run_dir(cleaned.sparkSession, "match")
+    names = write_table(prepare_names(cleaned.select("cleaned_name").distinct()), f"{stage}/names")
+    bb = write_table(prepare_backbone(backbone.where(F.col("source").isin(*sources))), f"{stage}/backbone")
+    pairs = write_table(fuzzy_pairs_by_source(names, bb, k, f"{stage}/fuzzy"), f"{stage}/pairs")
+    return {s: MatchTables(names, bb.where(F.col("source") == s), pairs.where(F.col("source") == s).drop("source"), k) for s in sources}
+
+
+def match_kinds_by_source(cleaned: DataFrame, backbone: DataFrame, k: int = 2, stage_dir: str | None = None) -> DataFrame:
+    """``(source, cleaned_name, kind)``: how each source matches each distinct name; pairs without a match are absent.
+
+    ``kind`` is that of the best candidate: exact before fuzzy before genus. However many sources
+    there are, they share every join.
+    """
+    stage = stage_dir or run_dir(cleaned.sparkSession, "match_kinds")
+    names = write_table(prepare_names(cleaned.select("cleaned_name").distinct()).where(F.col("match_key").isNotNull()), f"{stage}/names")
+    bb = write_table(backbone_keys(backbone).select("source", "match_key", "taxon_rank"), f"{stage}/keys")
+    close = fuzzy_pairs_by_source(names, bb, k, f"{stage}/fuzzy").select("source", F.col("qkey").alias("match_key"))
+    genera = bb.where(F.col("taxon_rank") == "GENUS").select("source", F.col("match_key").alias("genus_key"))
+    ways = (("EXACT", bb.select("source", "match_key")), ("FUZZY", close), ("HIGHERRANK", genera))
+    found = [
+        names.join(keys.distinct(), keys.columns[1]).select("source", "cleaned_name", F.struct(F.lit(i).alias("order"), F.lit(kind).alias("kind")).alias("way"))
+        for i, (kind, keys) in enumerate(ways)
+    ]
+    best = found[0].unionByName(found[1]).unionByName(found[2]).groupBy("source", "cleaned_name").agg(F.min("way").alias("way"))
+    return best.select("source", "cleaned_name", "way.kind")
+
+
 def candidates(tables: MatchTables, genus_fallback: bool = True) -> DataFrame:
     """Exact, then fuzzy, then genus candidates, with ``author_distance``."""
     names, bb, k, pairs = tables.names, tables.backbone, tables.k, tables.pairs

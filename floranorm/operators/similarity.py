@@ -113,30 +113,40 @@ def query_probes(keys: DataFrame, key: str, k: int) -> DataFrame:
 
 
 PAIRS_PER_TASK = 200_000
-MAX_SPLITS = 4096
 JOIN_KEY = ["m", "i", "seg", "j", "sub"]
 
 
 def _split_hot_groups(probes: DataFrame, segments: DataFrame, pairs_per_task: int) -> tuple[DataFrame, DataFrame]:
-    """Salt join keys whose probe-target product is large, so no task verifies them alone.
-
-    A key shared by ``n_q`` probes and ``n_t`` targets yields ``n_q * n_t`` candidate
-    pairs, all verified by the task that owns the key. Such a key is split into ``s``
-    parts: each probe goes to one part (by a hash of its key) and each target to every
-    part, so each part verifies about ``n_q * n_t / s`` pairs. Counts come from two
-    aggregates that combine map-side; only keys that need splitting are kept.
+    """Split join keys whose probe-target product is large, so no task verifies them alone.
+
+    A key shared by ``n_q`` probes and ``n_t`` targets yields ``n_q * n_t`` candidate pairs, all
+    verified by the task that owns the key. Such a key becomes a grid: each probe belongs to one row
+    and is copied to every column, each target to one column and is copied to every row, so every
+    pair meets in one cell of about ``pairs_per_task`` pairs. The grid follows the ratio of both
+    sides, which keeps the copies to the square root of the cells. Counts come from two aggregates
+    that combine map-side; only keys that need splitting are kept.
     """
     nq = probes.groupBy(*JOIN_KEY).agg(F.count(F.lit(1)).alias("n_q"))
     nt = segments.groupBy(*JOIN_KEY).agg(F.count(F.lit(1)).alias("n_t"))
-    splits = F.least(F.col("n_q"), F.lit(MAX_SPLITS), F.ceil(F.col("n_q") * F.col("n_t") / F.lit(pairs_per_task)))
-    hot = nq.join(nt, JOIN_KEY).select(*JOIN_KEY, splits.cast("int").alias("parts")).filter(F.col("parts") > 1)
-    salted_probes = probes.join(hot, JOIN_KEY, "left").withColumn(
-        "salt", F.pmod(F.xxhash64("qkey"), F.coalesce(F.col("parts"), F.lit(1))).cast("int")
-    )
-    salted_targets = segments.join(hot, JOIN_KEY, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("parts"), F.lit(1)) - 1))
+    cells = F.ceil(F.col("n_q") * F.col("n_t") / F.lit(pairs_per_task))
+    n_rows = F.least(F.col("n_q"), F.ceil(F.sqrt(cells * F.col("n_q") / F.col("n_t"))))
+    hot = (
+        nq.join(nt, JOIN_KEY)
+        .where(cells > 1)
+        .withColumn("n_rows", n_rows.cast("int"))
+        .select(*JOIN_KEY, "n_rows", F.least(F.col("n_t"), F.ceil(cells / F.col("n_rows"))).cast("int").alias("n_columns"))
     )
-    return salted_probes.drop("parts"), salted_targets.drop("parts")
+
+    def dealt(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        parts = {c: F.coalesce(F.col(f"n_{c}s"), F.lit(1)) for c in (own, other)}
+        return (
+            side.join(hot, JOIN_KEY, "left")
+            .withColumn(own, F.pmod(F.xxhash64(key), parts[own]).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), parts[other] - 1)))
+            .drop("n_rows", "n_columns")
+        )
+
+    return dealt(probes, "qkey", "row", "column"), dealt(segments, "tkey", "column", "row")
 
 
 def similar_key_pairs(
@@ -161,7 +171,7 @@ def similar_key_pairs(
         probes = write_table(probes, f"{stage_dir}/probes")
         segments = write_table(segments, f"{stage_dir}/segments")
     probes, segments = _split_hot_groups(probes, segments, pairs_per_task)
-    keys = [*JOIN_KEY, "salt"]
+    keys = [*JOIN_KEY, "row", "column"]
     d = F.levenshtein(F.col("qkey"), F.col("tkey"), k)
     return (
         probes.join(segments, keys)

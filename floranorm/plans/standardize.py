@@ -175,12 +175,23 @@ def resolve_by_confidence(
     k: int = 2,
     extra: bool = False,
 ) -> DataFrame:
-    """Confidence resolution of a name table with ``original_name`` and ``cleaned_name``.
+    """Confidence resolution of a name table with ``original_name`` and ``cleaned_name``; see ``grade_first``."""
+    tables = match_tables(names, select_source(backbone, source), k)
+    return grade_first(names, candidates(tables), min_conf_auto, min_conf_keep, extra)
+
+
+def grade_first(
+    names: DataFrame,
+    found: DataFrame,
+    min_conf_auto: int = MIN_CONF_AUTO,
+    min_conf_keep: int = MIN_CONF_KEEP,
+    extra: bool = False,
+) -> DataFrame:
+    """Confidence resolution of ``names`` by the first of their candidates in ``found``.
 
     ``extra`` adds the kept row's one-hop ``accepted_name``.
     """
-    best = best_matches(names, select_source(backbone, source), k)
-    joined = _attach(names, best)
+    joined = _attach(names, best_candidates(found))
     kind = F.coalesce(F.col("kind"), F.lit("NONE"))
     return joined.select(
         "original_name",
