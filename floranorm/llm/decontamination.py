@@ -12,7 +12,7 @@ import re
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floranorm.session import run_dir, write_table
@@ -143,6 +143,21 @@ def _seed_bits(seeds: DataFrame) -> bytes:
     return bits.tobytes()
 
 
+def _rarest_runs(item_runs: DataFrame, found: DataFrame, least_coverage: float) -> DataFrame:
+    """``(item, seed)``: the runs of each item by which documents are looked up.
+
+    A covered share of ``least_coverage`` takes a certain number of the item's runs, counted by their
+    places. One fewer than that many can be left out and any such document still has another one, so
+    the runs that most texts in ``found`` have are left out.
+    """
+    n_words = F.size("seeds") + F.col("length") - 1
+    needed = F.ceil(F.ceil(n_words * F.lit(least_coverage) - F.lit(1e-9)) / F.col("length"))
+    places = item_runs.select("item", needed.alias("needed"), F.posexplode("seeds").alias("place", "seed"))
+    counts = found.groupBy("seed").agg(F.count(F.lit(1)).alias("n_texts"))
+    commonest = Window.partitionBy("item").orderBy(F.desc("n_texts"), "seed", "place")
+    return places.join(counts, "seed").withColumn("rank", F.row_number().over(commonest)).where(F.col("rank") >= F.col("needed")).select("item", "seed").distinct()
+
+
 def _coverage(text: Column, item: Column, least_run: int) -> Column:
     @F.pandas_udf("double")
     def coverage(texts: pd.Series, items: pd.Series) -> pd.Series:
@@ -164,33 +179,34 @@ def contaminated(
     """``(document, item_id, coverage)``: each document with each benchmark item it holds.
 
     ``document`` is a struct with all columns as given. Candidates are documents and items
-    that share a run of ``least_run`` words, or all words of a shorter item; both sides of that join are plain tables, so Spark
-    broadcasts the benchmark only if it is small. Null and empty texts match nothing. Repeated rows each get their own.
+    that share one of the item's rarer runs of ``least_run`` words, or all words of a shorter item; both sides of that
+    join are plain tables, so Spark broadcasts the benchmark only if it is small. Null and empty texts match nothing. Repeated rows each get their own.
     """
     folder = run_dir(documents.sparkSession, "contaminated")
     items = benchmark.where(benchmark[item_text].isNotNull()).select(
         benchmark[item_id].alias("item_id"), benchmark[item_text].alias("item_text")
     )
-    item_seeds = write_table(
-        items.select(F.xxhash64("item_text").alias("item"), _item_seeds(F.col("item_text"), least_run).alias("runs"))
-        .select("item", "runs.length", F.explode("runs.seeds").alias("seed"))
-        .distinct(),
-        f"{folder}/seeds",
+    item_runs = write_table(
+        items.select("item_text")
+        .distinct()
+        .select(F.xxhash64("item_text").alias("item"), _item_seeds(F.col("item_text"), least_run).alias("runs"))
+        .select("item", "runs.*"),
+        f"{folder}/runs",
     )
-    lengths = sorted(r["length"] for r in item_seeds.select("length").distinct().collect())
+    lengths = sorted(r["length"] for r in item_runs.where("length > 0").select("length").distinct().collect())
+    bits = _seed_bits(item_runs.select(F.explode("seeds").alias("seed")))
     key = F.xxhash64(documents[text])
     found = write_table(
-        documents.select(key.alias("key"), F.explode(_seeds(documents[text], lengths, _seed_bits(item_seeds))).alias("seed"))
-        .join(item_seeds, "seed")
-        .select("key", "item")
-        .distinct(),
-        f"{folder}/candidates",
+        documents.select(key.alias("key"), F.explode(_seeds(documents[text], lengths, bits)).alias("seed")), f"{folder}/found"
+    )
+    candidates = write_table(
+        found.join(_rarest_runs(item_runs, found, least_coverage), "seed").select("key", "item").distinct(), f"{folder}/candidates"
     )
     texts = documents.where(documents[text].isNotNull()).select(
         F.struct("*").alias("document"), documents[text].alias("text"), key.alias("key")
     )
     return (
-        texts.join(found, "key")
+        texts.join(candidates, "key")
         .join(items.withColumn("item", F.xxhash64("item_text")), "item")
         .withColumn("coverage", _coverage(F.col("text"), F.col("item_text"), least_run))
         .where(F.col("coverage") >= least_coverage)
