@@ -503,8 +503,7 @@ def process_all_checklists(spark: SparkSession, d: str, source: str = "wcvp") ->
 
 def process_records_with_resolvers(spark: SparkSession, d: str) -> DataFrame:
     """Every record enriched with both resolvers side by side."""
-    taxa = _taxa(spark, d)
-    out = process.process_with_resolvers(_records(spark, d), taxa, taxa, run_dir(spark, "process_with_resolvers"))
+    out = process.process_with_resolvers(_records(spark, d), _taxa(spark, d), run_dir(spark, "process_with_resolvers"))
     return out.select(
         "record_id",
         "checklist_id",

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floranorm.operators.matching import candidates, match_tables_by_source
 from floranorm.operators.names import raw_name_table
-from floranorm.plans.standardize import resolve_by_confidence, resolve_by_score
+from floranorm.plans.standardize import grade_best, grade_first, resolve_by_score
 from floranorm.session import write_table
 from floranorm.sources.backbone import select_source
 from floranorm.sources.delimited import write_checklist
@@ -63,15 +64,6 @@ def score_resolution_table(
     return names.join(res, names["cleaned_name"].eqNullSafe(res["cleaned_name"]), "left").drop(res["cleaned_name"])
 
 
-def confidence_resolution_table(
-    names: DataFrame, backbone: DataFrame, stage_dir: str, source: str = "gbif", k: int = 2
-) -> DataFrame:
-    """Per cleaned name: the ``gbif_`` confidence fields, written once."""
-    cleaned = names.select("cleaned_name").distinct().withColumn("original_name", F.col("cleaned_name"))
-    res = resolve_by_confidence(cleaned, select_source(backbone, source), source=source, k=k)
-    return write_table(prefix_columns(res, "gbif_"), f"{stage_dir}/gbif")
-
-
 def process_checklist(
     records: DataFrame,
     backbone: DataFrame,
@@ -91,21 +83,27 @@ def process_checklist(
 
 def process_with_resolvers(
     records: DataFrame,
-    scored_backbone: DataFrame,
-    confidence_backbone: DataFrame,
+    backbone: DataFrame,
     out_dir: str,
     species_col: str = "species_name",
     scored_source: str = "wcvp",
     confidence_source: str = "gbif",
     k: int = 2,
 ) -> DataFrame:
-    """Enrich every record with both resolvers side by side (``tnrs_`` and ``gbif_``)."""
+    """Enrich every record with both resolvers side by side (``tnrs_`` and ``gbif_``).
+
+    Names are parsed, and close keys searched, once for both sources.
+    """
     stage = f"{out_dir}/stage"
-    res = score_resolution_table(records, scored_backbone, stage, species_col, scored_source, k)
-    gbif = confidence_resolution_table(res, confidence_backbone, stage, confidence_source, k)
-    both = res.join(gbif, res["cleaned_name"].eqNullSafe(gbif["cleaned_name"]), "left").drop(gbif["cleaned_name"])
-    both = write_table(both, f"{stage}/both")
-    return write_table(enrich(records, both, species_col), f"{out_dir}/enriched")
+    names = write_table(raw_name_table(records, species_col), f"{stage}/names")
+    cleaned = names.select("cleaned_name").distinct().withColumn("original_name", F.col("cleaned_name"))
+    cleaned = write_table(cleaned, f"{stage}/cleaned")
+    tables = match_tables_by_source(cleaned, backbone, (scored_source, confidence_source), k, f"{stage}/match")
+    resolved = names
+    for prefix, grade, source in (("tnrs_", grade_best, scored_source), ("gbif_", grade_first, confidence_source)):
+        found = write_table(prefix_columns(grade(cleaned, candidates(tables[source])), prefix), f"{stage}/{prefix}fields")
+        resolved = resolved.join(found, resolved["cleaned_name"].eqNullSafe(found["cleaned_name"]), "left").drop(found["cleaned_name"])
+    return write_table(enrich(records, write_table(resolved, f"{stage}/both"), species_col), f"{out_dir}/enriched")
 
 
 def process_checklists(

@@ -3,6 +3,7 @@
 Names and file contents are made up for the tests.
 """
 
+import random
 from datetime import datetime
 
 import pytest
@@ -102,6 +103,38 @@ def test_synonym_chains_end_in_one_of_five_ways(spark, tmp_path):
     assert got[4][0] is None and [got[i][2] for i in (4, 5, 6, 7, 8, 9)] == ["cycle", "cycle", "unknown", "unknown", "dangling", "ambiguous"]
 
 
+def _walk(links, start):
+    """``(final_id, hops, outcome)`` of a row, one link at a time; ``links`` has the links of all rows of an id."""
+    (at, link), seen = start, {start[0]}
+    while True:
+        if link is None:
+            return None, len(seen) - 1, "unknown"
+        if link == at:
+            return at, len(seen) - 1, "resolved"
+        if len(links.get(link, ())) != 1:
+            return None, len(seen) - 1, "ambiguous" if link in links else "dangling"
+        if link in seen:
+            return None, len(seen) - 1, "cycle"
+        seen.add(link)
+        at, link = link, links[link][0]
+
+
+def test_synonym_chains_equal_a_walk_link_by_link(spark, tmp_path):
+    """Long chains, cycles of several sizes with rows leading into them, repeated ids, random links."""
+    draw = random.Random(5)
+    pairs = [(i, max(1, i - 1)) for i in range(1, 40)]
+    pairs += [(100 + i, 100 + (i + 1) % 7) for i in range(7)] + [(110, 103), (111, 110), (112, 111), (120, 121), (121, 120)]
+    pairs += [(i, draw.choice([None, i, *range(200, 330)])) for i in range(200, 320)]
+    pairs += [(i, draw.randrange(200, 320)) for i in range(200, 320, 17)]
+    links = {}
+    for taxon, accepted in pairs:
+        links.setdefault(taxon, []).append(accepted)
+    got = resolve_synonym_chains(taxa(spark, [(i, "wcvp", f"Name {i}", a) for i, a in pairs]), str(tmp_path)).collect()
+    want = [(pair[0], *_walk(links, pair)) for pair in pairs]
+    assert {w[3] for w in want} == {"resolved", "unknown", "dangling", "ambiguous", "cycle"}
+    assert sorted(((r.taxon_id, r.final_id, r.hops, r.outcome) for r in got), key=repr) == sorted(want, key=repr)
+
+
 def test_replayed_batch_leaves_committed_files_alone(spark, tmp_path):
     """The last commit is taken back, as if the job had stopped just before it."""
     made = records(spark, [(1, 1, "Rosa alba", 2)])
