@@ -128,4 +128,5 @@ def identify_language(text: Column, dictionaries: dict[str, bytes], level: int =
         for texts in batches:
             yield pd.DataFrame([best(t) for t in texts], columns=["language", "margin"])
 
-    return classify(text)
+    # Or else a filter on the result would compress every text a second time.
+    return classify.asNondeterministic()(text)
