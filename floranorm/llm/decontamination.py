@@ -164,7 +164,8 @@ def _coverage(text: Column, item: Column, least_run: int) -> Column:
         pairs = zip(texts, items)
         return pd.Series([covered_share(word_hashes(t), word_hashes(i), least_run) for t, i in pairs], dtype=float)
 
-    return coverage(text, item)
+    # Or else the filter on the share would compare every pair a second time.
+    return coverage.asNondeterministic()(text, item)
 
 
 def contaminated(
