@@ -53,14 +53,17 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     ``header`` (unquoted names), ``fields`` (raw field text) and ``well_formed``.
     """
     dec = decoded_text(uploads)
-    parts = F.split(F.col("text"), "\n", -1)
+    dec = dec.withColumn("_parts", F.split("text", "\n", -1))
+    parts = F.col("_parts")
     parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     lines = F.transform(parts, lambda x: F.regexp_replace(x, "\r$", ""))
     dec = dec.withColumn("_lines", lines)
     header = F.transform(_fields(F.try_element_at("_lines", F.lit(1))), unquote)
     data = F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))
     keep = [c for c in uploads.columns if c != "content"]
-    exploded = dec.select(*keep, "has_bom", header.alias("header"), F.posexplode_outer(data).alias("_i", "line"))
+    # The header is taken first: computed beside the explode, it would copy all lines of a file into each of its rows.
+    dec = dec.select(*keep, "has_bom", header.alias("header"), data.alias("_data"))
+    exploded = dec.select(*keep, "has_bom", "header", F.posexplode_outer("_data").alias("_i", "line"))
     return exploded.select(
         *keep,
         "has_bom",
