@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floranorm.functions.clean import squish
 from floranorm.functions.names import author_distance
 from floranorm.operators.keys import backbone_keys
-from floranorm.operators.similarity import similar_key_pairs
+from floranorm.operators.neighbours import close_key_pairs
 from floranorm.operators.synonyms import resolve_synonyms
 from floranorm.sources.backbone import select_source
 
@@ -102,7 +102,7 @@ def near_duplicates(backbone: DataFrame, stage_dir: str | None = None) -> DataFr
         .groupBy("match_key")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    pairs = similar_key_pairs(keys.select("match_key"), keys.select("match_key"), 1, stage_dir=stage_dir)
+    pairs = close_key_pairs(keys.select("match_key"), keys.select("match_key"), 1, stage_dir=stage_dir)
     pairs = pairs.filter(F.col("qkey") < F.col("tkey"))
     a = keys.select(F.col("match_key").alias("key_a"), F.col("n").alias("n_a"))
     b = keys.select(F.col("match_key").alias("key_b"), F.col("n").alias("n_b"))

@@ -3,8 +3,8 @@
 The cascade has three stages, each a join on keys:
 
 * exact: equi-join on ``match_key``;
-* fuzzy: for keys with no exact match, the partition-filter join of
-  ``floranorm.operators.similarity`` within edit distance ``k``;
+* fuzzy: for keys with no exact match, the join of ``floranorm.operators.neighbours``
+  within edit distance ``k``;
 * genus: for keys with neither, an equi-join of the lower-cased genus on the
   backbone's ``GENUS`` rows.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from floranorm.functions.names import author_distance
 from floranorm.operators.keys import backbone_keys, distinct_keys, split_names
-from floranorm.operators.similarity import similar_key_pairs
+from floranorm.operators.neighbours import close_key_pairs, nearest_key_pairs
 from floranorm.operators.synonyms import resolve_synonyms
 from floranorm.session import run_dir, spread, write_table
 
@@ -98,7 +98,14 @@ def unmatched_keys(names: DataFrame, bb: DataFrame) -> DataFrame:
 
 def fuzzy_pairs(names: DataFrame, bb: DataFrame, k: int, stage_dir: str | None = None) -> DataFrame:
     """``(qkey, tkey, distance)`` for name keys without an exact match."""
-    return similar_key_pairs(unmatched_keys(names, bb), distinct_keys(bb), k, stage_dir=stage_dir)
+    return close_key_pairs(unmatched_keys(names, bb), distinct_keys(bb), k, stage_dir=stage_dir)
+
+
+def nearest_pairs(names: DataFrame, bb: DataFrame, k: int, stage_dir: str) -> DataFrame:
+    """Those of ``fuzzy_pairs`` that can hold the best candidate of a name."""
+    asked = write_table(unmatched_keys(names, bb), f"{stage_dir}/asked")
+    known = write_table(distinct_keys(bb), f"{stage_dir}/known")
+    return nearest_key_pairs(asked, known, k, stage_dir)
 
 
 def match_fuzzy(names: DataFrame, bb: DataFrame, k: int, pairs: DataFrame | None = None) -> DataFrame:
@@ -152,9 +159,12 @@ def match_tables(
     stage_dir: str | None = None,
     col: str = "cleaned_name",
     backbone_ready: bool = False,
+    best_only: bool = False,
 ) -> MatchTables:
     """Prepare and write the match inputs for the distinct names of ``cleaned[col]``.
 
+    With ``best_only`` the fuzzy pairs are those that the best candidate of a name can come from.
+
     ``stage_dir`` defaults to a fresh folder below ``spark.checkpoint.dir``. With
     ``backbone_ready`` the backbone is already the output of ``prepare_backbone`` (as a
     long-running job keeps it) and is used as it is.
@@ -162,31 +172,41 @@ def match_tables(
     stage = stage_dir or run_dir(cleaned.sparkSession, "match")
     names = write_table(prepare_names(cleaned.select(col).distinct(), col), f"{stage}/names")
     bb = backbone if backbone_ready else write_table(prepare_backbone(backbone), f"{stage}/backbone")
-    pairs = write_table(fuzzy_pairs(names, bb, k, f"{stage}/fuzzy"), f"{stage}/pairs") if k >= 1 else None
+    search = nearest_pairs if best_only else fuzzy_pairs
+    pairs = write_table(search(names, bb, k, f"{stage}/fuzzy"), f"{stage}/pairs") if k >= 1 else None
     return MatchTables(names, bb, pairs, k)
 
 
-def fuzzy_pairs_by_source(names: DataFrame, bb: DataFrame, k: int, stage_dir: str | None = None) -> DataFrame:
-    """``(source, qkey, tkey, distance)``: ``fuzzy_pairs`` for every source of ``bb``, found in one search.
+def nearest_pairs_by_source(names: DataFrame, bb: DataFrame, k: int, stage_dir: str) -> DataFrame:
+    """``(source, qkey, tkey, distance)``: ``nearest_pairs`` for every source of ``bb``, found in one search.
 
-    Keys that every source has exactly are not searched for.
+    Keys that every source has exactly are not searched for, and those to which every source has an equal
+    or a close key not more widely.
     """
-    keys = bb.where(F.col("match_key").isNotNull()).select("source", "match_key").distinct()
-    everywhere = keys.groupBy("match_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == keys.select("source").distinct().count())
-    wanted = distinct_keys(names).join(everywhere, "match_key", "left_anti")
-    pairs = similar_key_pairs(wanted, distinct_keys(bb), k, stage_dir=stage_dir)
+    keys = write_table(bb.where(F.col("match_key").isNotNull()).select("source", "match_key").distinct(), f"{stage_dir}/keys")
+    n_sources = keys.select("source").distinct().count()
+    exact = keys.select("source", F.col("match_key").alias("qkey"))
+    everywhere = exact.groupBy("qkey").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == n_sources)
+    asked = distinct_keys(names).join(everywhere, F.col("match_key") == F.col("qkey"), "left_anti")
+
+    def settled(pairs: DataFrame) -> DataFrame:
+        near = pairs.join(keys, F.col("match_key") == F.col("tkey")).select("source", "qkey")
+        held = near.unionByName(exact.join(pairs, "qkey", "left_semi").select("source", "qkey")).distinct()
+        return held.groupBy("qkey").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == n_sources).select("qkey")
+
+    pairs = nearest_key_pairs(write_table(asked, f"{stage_dir}/asked"), write_table(distinct_keys(bb), f"{stage_dir}/known"), k, stage_dir, settled)
     held = pairs.join(keys.withColumnRenamed("match_key", "tkey"), "tkey")
-    return held.join(keys.withColumnRenamed("match_key", "qkey"), ["source", "qkey"], "left_anti").select("source", "qkey", "tkey", "distance")
+    return held.join(exact, ["source", "qkey"], "left_anti").select("source", "qkey", "tkey", "distance")
 
 
 def match_tables_by_source(
     cleaned: DataFrame, backbone: DataFrame, sources: tuple[str, ...], k: int = 2, stage_dir: str | None = None
 ) -> dict[str, MatchTables]:
-    """``match_tables`` of a few sources: names are parsed and close keys searched once for all of them."""
+    """``match_tables`` of a few sources for best candidates: names are parsed and close keys searched once for all of them."""
     stage = stage_dir or run_dir(cleaned.sparkSession, "match")
     names = write_table(prepare_names(cleaned.select("cleaned_name").distinct()), f"{stage}/names")
     bb = write_table(prepare_backbone(backbone.where(F.col("source").isin(*sources))), f"{stage}/backbone")
-    pairs = write_table(fuzzy_pairs_by_source(names, bb, k, f"{stage}/fuzzy"), f"{stage}/pairs")
+    pairs = write_table(nearest_pairs_by_source(names, bb, k, f"{stage}/fuzzy"), f"{stage}/pairs")
     return {s: MatchTables(names, bb.where(F.col("source") == s), pairs.where(F.col("source") == s).drop("source"), k) for s in sources}
 
 
@@ -199,7 +219,7 @@ def match_kinds_by_source(cleaned: DataFrame, backbone: DataFrame, k: int = 2, s
     stage = stage_dir or run_dir(cleaned.sparkSession, "match_kinds")
     names = write_table(prepare_names(cleaned.select("cleaned_name").distinct()).where(F.col("match_key").isNotNull()), f"{stage}/names")
     bb = write_table(backbone_keys(backbone).select("source", "match_key", "taxon_rank"), f"{stage}/keys")
-    close = fuzzy_pairs_by_source(names, bb, k, f"{stage}/fuzzy").select("source", F.col("qkey").alias("match_key"))
+    close = nearest_pairs_by_source(names, bb, k, f"{stage}/fuzzy").select("source", F.col("qkey").alias("match_key"))
     genera = bb.where(F.col("taxon_rank") == "GENUS").select("source", F.col("match_key").alias("genus_key"))
     ways = (("EXACT", bb.select("source", "match_key")), ("FUZZY", close), ("HIGHERRANK", genera))
     found = [

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floranorm.operators.keys import backbone_keys, distinct_keys, split_names
-from floranorm.operators.similarity import similar_key_pairs
+from floranorm.operators.neighbours import alike_keys, nearest_key_pairs
 from floranorm.session import spread, write_table
 
 
@@ -45,26 +45,20 @@ def _with_swap(key: Column) -> Column:
     return F.array_distinct(F.array_remove(swapped, key))
 
 
-def near_keys(asked: DataFrame, known: DataFrame, folder: str, k: int = 2) -> DataFrame:
+def near_keys(asked: DataFrame, known: DataFrame, k: int, key: str = "match_key", *, stage_dir: str) -> DataFrame:
     """``(qkey, tkey, distance)`` of all keys at most ``k`` (1 or 2) slips apart, equal ones left out.
 
-    Pairs without a swap are within ``k`` plain edits. With one swap, the swapped key is known or, for two
-    slips, one plain edit from a known one; with two, a swap in either key gives the same text.
+    Slips are counted for likely pairs only: those within ``k`` plain edits, or within one after a swap, or equal
+    after a swap in either key.
     """
-    if k not in (1, 2):
-        raise ValueError("k must be 1 or 2")
-    swaps = write_table(
-        spread(asked).select(F.col("match_key").alias("qkey"), F.explode(_with_swap(F.col("match_key"))).alias("swapped")), f"{folder}/swaps"
-    )
-    pairs = similar_key_pairs(asked, known, k, stage_dir=f"{folder}/edits").select("qkey", "tkey")
-    pairs = pairs.unionByName(swaps.join(known, F.col("swapped") == F.col("match_key")).select("qkey", F.col("match_key").alias("tkey")))
+    swapped, other = _with_swap(F.col("qkey")), F.col("tkey")
+    likely = (F.levenshtein("qkey", "tkey", k) >= 0) | F.array_contains(swapped, other)
     if k == 2:
-        texts = swaps.select(F.col("swapped").alias("match_key")).distinct()
-        edited = similar_key_pairs(texts, known, 1, stage_dir=f"{folder}/swapped_edits").withColumnRenamed("qkey", "swapped")
-        others = known.select(F.col("match_key").alias("tkey"), F.explode(_with_swap(F.col("match_key"))).alias("swapped"))
-        for more in (edited, others):
-            pairs = pairs.unionByName(swaps.join(more, "swapped").select("qkey", "tkey"))
-    found = write_table(pairs.where("qkey <> tkey").distinct(), f"{folder}/pairs")
+        likely = likely | F.exists(swapped, lambda x: F.levenshtein(x, other, 1) >= 0) | F.arrays_overlap(swapped, _with_swap(other))
+    pairs = alike_keys(asked, known, k, key).where(likely)
+    if k == 1:
+        return pairs.withColumn("distance", F.lit(1))
+    found = write_table(pairs, f"{stage_dir}/likely")
     return spread(found).withColumn("distance", _slips(F.col("qkey"), F.col("tkey"))).where(F.col("distance") <= k)
 
 
@@ -76,9 +70,9 @@ def suggest_spellings(names: DataFrame, backbone: DataFrame, k: int, folder: str
     """
     keyed = write_table(split_names(spread(names)).select("cleaned_name", "n_records", "match_key"), f"{folder}/names")
     known = write_table(backbone_keys(backbone).select("canonical_name", "match_key").where("match_key is not null").distinct(), f"{folder}/known")
-    targets = distinct_keys(known)
+    targets = write_table(distinct_keys(known), f"{folder}/targets")
     asked = write_table(distinct_keys(keyed).join(targets, "match_key", "left_anti"), f"{folder}/asked")
-    near = write_table(near_keys(asked, targets, folder, k), f"{folder}/near")
+    near = write_table(nearest_key_pairs(asked, targets, k, folder, close=near_keys), f"{folder}/near")
     nearest = near.groupBy("qkey").agg(F.min("distance").alias("distance"))
     kept = near.join(nearest, ["qkey", "distance"])
     return (

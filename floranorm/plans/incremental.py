@@ -88,7 +88,7 @@ def update_resolution_table(
     new = write_table(seen.orderBy("month"), f"{stage_dir}/new_names")
     months = sorted(r["month"] for r in new.select("month").distinct().collect())
     if months:
-        tables = match_tables(new, select_source(backbone, source), stage_dir=f"{stage_dir}/match")
+        tables = match_tables(new, select_source(backbone, source), stage_dir=f"{stage_dir}/match", best_only=True)
         found = candidates(tables).join(new.select("cleaned_name", "month"), "cleaned_name")
         found = write_table(found.orderBy("month", "cleaned_name"), f"{stage_dir}/candidates")
 

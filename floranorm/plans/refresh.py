@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from floranorm.operators.keys import distinct_keys
 from floranorm.operators.matching import TAXON_FIELDS, prepare_backbone, prepare_names, unmatched_keys
-from floranorm.operators.similarity import similar_key_pairs
+from floranorm.operators.neighbours import close_key_pairs
 from floranorm.plans.standardize import SCORE_COLUMNS, resolve_by_score
 from floranorm.session import write_table
 
@@ -51,7 +51,7 @@ def affected_names(names: DataFrame, old: DataFrame, new: DataFrame, k: int, fol
     changed = write_table(old.exceptAll(new).unionByName(new.exceptAll(old)).distinct(), f"{folder}/changed")
     keys = write_table(distinct_keys(changed), f"{folder}/keys")
     asked = write_table(prepare_names(names), f"{folder}/names")
-    near = similar_key_pairs(unmatched_keys(asked, new), keys, k, stage_dir=f"{folder}/near") if k else None
+    near = close_key_pairs(unmatched_keys(asked, new), keys, k, stage_dir=f"{folder}/near") if k else None
     direct = keys if near is None else keys.unionByName(near.select(F.col("qkey").alias("match_key"))).distinct()
     genera = distinct_keys(changed.where("taxon_rank = 'GENUS'")).withColumnRenamed("match_key", "genus_key")
     by_key = asked.join(direct, "match_key", "left_semi").select("cleaned_name")

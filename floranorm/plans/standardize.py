@@ -85,7 +85,7 @@ def best_matches(
     backbone_ready: bool = False,
 ) -> DataFrame:
     """Rank-1 candidate per distinct ``cleaned_name`` of ``cleaned``; names without one are absent."""
-    tables = match_tables(cleaned, backbone, k, stage_dir, backbone_ready=backbone_ready)
+    tables = match_tables(cleaned, backbone, k, stage_dir, backbone_ready=backbone_ready, best_only=True)
     return best_candidates(candidates(tables, genus_fallback), use_author)
 
 
@@ -148,7 +148,7 @@ def resolve_by_score(
     With ``backbone_ready`` the backbone is a prepared single-source backbone.
     """
     bb = backbone if backbone_ready else select_source(backbone, source)
-    tables = match_tables(names, bb, k, stage_dir, backbone_ready=backbone_ready)
+    tables = match_tables(names, bb, k, stage_dir, backbone_ready=backbone_ready, best_only=True)
     return grade_best(names, candidates(tables), min_score_auto, min_score_keep)
 
 
@@ -176,7 +176,7 @@ def resolve_by_confidence(
     extra: bool = False,
 ) -> DataFrame:
     """Confidence resolution of a name table with ``original_name`` and ``cleaned_name``; see ``grade_first``."""
-    tables = match_tables(names, select_source(backbone, source), k)
+    tables = match_tables(names, select_source(backbone, source), k, best_only=True)
     return grade_first(names, candidates(tables), min_conf_auto, min_conf_keep, extra)
 
 
@@ -238,7 +238,7 @@ def standardize_regional(
     """
     names = _written_names(raw_name_table(records, species_col))
     valid = names.filter(is_valid_name("cleaned_name"))
-    tables = match_tables(valid, select_source(backbone, source), k if suggest_names else 0)
+    tables = match_tables(valid, select_source(backbone, source), k if suggest_names else 0, best_only=True)
     bb = tables.backbone
     best = best_candidates(candidates(tables, genus_fallback=False)).select("cleaned_name", "taxon_id", "accepted_id")
     # The row the result reports: the accepted row when replacing synonyms, else the match.
