@@ -22,6 +22,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 #: Lines of one exported file, about.
 LINES_PER_FILE = 1_000_000
 
+#: Most rows in one file of an export that isn't split by group.
+ROWS_PER_FILE = 100_000
+
 
 def read_checklist(
     spark: SparkSession,
@@ -104,10 +107,12 @@ def write_grouped_lines(lines: DataFrame, headers: DataFrame, path: str, group:
     )
 
 
-def write_checklist(df: DataFrame, path: str, partition_by: str | None = None, groups: DataFrame | None = None) -> None:
+def write_checklist(
+    df: DataFrame, path: str, partition_by: str | None = None, groups: DataFrame | None = None, lines_per_file: int = ROWS_PER_FILE
+) -> None:
     """Write ``df`` as comma-separated UTF-8 text, a header in every file, nulls as ``NA``.
 
-    Without rows there is one file with the header. With ``partition_by``, one folder
+    No file has more than ``lines_per_file`` rows, since a file is read back by one task. Without rows there is one file with the header. With ``partition_by``, one folder
     ``<col>=<value>`` per value, all in one job: for each value in ``groups``, or else in ``df``.
     """
     data = df if partition_by is None else df.drop(partition_by)
@@ -116,20 +121,23 @@ def write_checklist(df: DataFrame, path: str, partition_by: str | None = None, g
         known = (df if groups is None else groups).select(partition_by).where(F.col(partition_by).isNotNull()).distinct()
         write_grouped_lines(df.select(partition_by, line.alias("value")), known.withColumn("header", F.lit(header)), path, partition_by)
         return
-    # A task writes one file; the low 33 bits of this id number the rows of a task.
-    is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # The low 33 bits of this id number the rows of a task, which begins a new file after so many of them.
+    is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % lines_per_file == 0
     value = F.when(is_first, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value"))
-    df.select(line.alias("value")).select(value.alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    writer = df.select(line.alias("value")).select(value.alias("value")).write.mode("overwrite")
+    writer.option("lineSep", "\n").option("maxRecordsPerFile", lines_per_file).text(path)
     spark = df.sparkSession
     if spark.read.text(path).isEmpty():
         spark.createDataFrame([(header,)], "value string").write.mode("append").option("lineSep", "\n").text(path)
 
 
-def _parse_field(raw: Column, field: T.StructField) -> Column:
-    quoted = raw.startswith('"')
-    text = F.when(raw == NA, F.lit(None).cast("string")).when(
-        quoted, F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    ).otherwise(raw)
+def _field_text(raw: Column) -> Column:
+    """Text of a field as it stands in the file: without its quotes, a bare ``NA`` as null."""
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+    return F.when(raw == NA, F.lit(None).cast("string")).when(raw.startswith('"'), inner).otherwise(raw)
+
+
+def _parse_field(text: Column, field: T.StructField) -> Column:
     dt = field.dataType
     if isinstance(dt, T.StringType):
         return text
@@ -169,23 +177,28 @@ def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType | str
     before = F.coalesce(F.sum(quotes).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = (before % 2 == 0).cast("int")
     numbered = lines.withColumn("_start", starts).withColumn("_rec", F.sum("_start").over(in_file))
-    records = numbered.groupBy("_file", "_rec", *part_cols).agg(
+    # Most records are one line; only lines of the others are gathered.
+    alone = (F.col("_start") == 1) & (quotes % 2 == 0)
+    gathered = numbered.where(~alone).groupBy("_file", "_rec", *part_cols).agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("_pos", "value"))), lambda x: x["value"]), "\n"
         ).alias("record")
     )
+    records = numbered.where(alone).select("_file", "_rec", *part_cols, F.col("value").alias("record")).unionByName(gathered)
     fields = F.regexp_extract_all(F.concat(F.lit(","), F.col("record")), F.lit(FIELD), 1)
     records = records.withColumn("_fields", fields)
     headers = records.filter(F.col("_rec") == 1).select(
         "_file", F.transform("_fields", lambda h: F.replace(F.substring(h, F.lit(2), F.length(h) - 2), F.lit('""'), F.lit('"'))).alias("_header")
     )
     body = records.filter(F.col("_rec") > 1).join(headers, "_file")
+    # One step for all fields keeps the code that Spark generates for a row short enough to be compiled.
+    body = body.withColumn("_texts", F.transform("_fields", _field_text))
     cols = []
     for field in schema.fields:
         if field.name in part_cols:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
             continue
         idx = F.array_position(F.col("_header"), F.lit(field.name)).cast("int")
-        raw = F.when(idx > 0, F.try_element_at(F.col("_fields"), F.greatest(idx, F.lit(1))))
-        cols.append(_parse_field(raw, field).alias(field.name))
+        text = F.when(idx > 0, F.try_element_at(F.col("_texts"), F.greatest(idx, F.lit(1))))
+        cols.append(_parse_field(text, field).alias(field.name))
     return body.select(*cols)
