@@ -22,17 +22,16 @@ from floranorm.session import spread, write_table
 def _shortened(keys: DataFrame, key: str, k: int, name: str) -> DataFrame:
     """``(text, name)``: hashes of ``key`` without up to ``k`` (1 or 2) characters, and of ``key`` itself as ``name``.
 
-    Characters number ``first`` and ``second`` are left out, 0 standing for none.
+    The text is cut at the first character left out, none for 0, and the second one is left out of the ``tail``.
     """
     n = F.length(key)
     last = F.greatest(n - 1, F.lit(0)) if k == 2 else F.lit(0)
-    one = keys.select(key, F.explode(F.sequence(F.lit(0), last)).alias("first"))
-    two = one.select(key, "first", F.explode(F.sequence(F.when(F.col("first") == 0, 0).otherwise(F.col("first") + 1), n)).alias("second"))
+    cuts = keys.select(key, F.xxhash64(key).alias(name), F.explode(F.sequence(F.lit(0), last)).alias("first"))
     first, second = F.col("first"), F.col("second")
-    text = F.concat(
-        F.substring(key, F.lit(1), first - 1), F.substring(key, first + 1, second - first - 1), F.substring(key, second + 1, n)
-    )
-    return two.select(F.xxhash64(text).alias("text"), F.xxhash64(key).alias(name))
+    parts = cuts.select(name, "first", F.substring(key, F.lit(1), first - 1).alias("head"), F.substring(key, first + 1, n).alias("tail"))
+    two = parts.select(name, "head", "tail", F.explode(F.sequence(F.when(first == 0, 0).otherwise(1), F.length("tail"))).alias("second"))
+    text = F.concat("head", F.substring("tail", F.lit(1), second - 1), F.substring("tail", second + 1, F.length("tail")))
+    return two.select(F.xxhash64(text).alias("text"), name)
 
 
 def alike_keys(asked: DataFrame, known: DataFrame, k: int, key: str = "match_key") -> DataFrame:
@@ -43,7 +42,9 @@ def alike_keys(asked: DataFrame, known: DataFrame, k: int, key: str = "match_key
     """
     if k not in (1, 2):
         raise ValueError("k must be 1 or 2")
-    pairs = _shortened(spread(asked), key, k, "q").join(_shortened(spread(known), key, k, "t"), "text").where("q <> t")
+    # The planner takes the shortened texts for as small as the keys and would broadcast them.
+    texts = _shortened(spread(known), key, k, "t").hint("merge")
+    pairs = _shortened(spread(asked), key, k, "q").join(texts, "text").where("q <> t")
     left = asked.select(F.xxhash64(key).alias("q"), F.col(key).alias("qkey"))
     right = known.select(F.xxhash64(key).alias("t"), F.col(key).alias("tkey"))
     return pairs.select("q", "t").distinct().join(left, "q").join(right, "t").select("qkey", "tkey")

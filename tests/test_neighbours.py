@@ -41,3 +41,10 @@ def test_a_large_genus_adds_no_candidates(spark):
     genus = [f"tavorina {a * 3}{b * 3}{c * 3}ifolia" for a in letters for b in letters for c in "aeiou"]
     asked = [f"{name}x" for name in genus]
     assert alike_keys(*_frames(spark, asked, genus), 2).count() == len(genus)
+
+
+def test_shortened_texts_are_never_broadcast(spark):
+    """A key has far more shortened texts than the planner knows of, so not even those of a small table go to every task."""
+    pairs = alike_keys(*_frames(spark, ["tavorina alba"], ["tavorina albo"]), 2)
+    assert [tuple(r) for r in pairs.collect()] == [("tavorina alba", "tavorina albo")]
+    assert "SortMergeJoin [text" in pairs._jdf.queryExecution().executedPlan().toString()
