@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def _current_key(df: DataFrame):
-    """Sort key whose maximum is the current version of a record.
+    """Sort key whose maximum is the current version of a record; it holds every column but ``record_id``.
 
     Highest revision, then latest arrival, then the greatest name with null first; the
     remaining columns make the choice deterministic when rows still tie.
@@ -16,7 +16,7 @@ def _current_key(df: DataFrame):
     return F.struct(
         F.col("revision"),
         F.col("ingested_at"),
-        F.col("species_name").isNull(),
+        F.col("species_name").isNull().alias("_no_name"),
         F.col("species_name"),
         *[F.col(c) for c in rest],
     )
@@ -25,12 +25,11 @@ def _current_key(df: DataFrame):
 def latest_versions(records: DataFrame) -> DataFrame:
     """One row per ``record_id``: its current version, columns unchanged.
 
-    An aggregate (``max_by``) rather than a window, so partial aggregation collapses
-    repeated deliveries before the shuffle.
+    An aggregate rather than a window, so partial aggregation collapses repeated deliveries before the
+    shuffle. The greatest key is the row itself, so no second copy of the columns is sorted and shuffled.
     """
-    cols = [c for c in records.columns if c != "record_id"]
-    best = F.max_by(F.struct(*cols), _current_key(records))
-    return records.groupBy("record_id").agg(best.alias("r")).select("record_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    best = records.groupBy("record_id").agg(F.max(_current_key(records)).alias("r"))
+    return best.select("record_id", *[F.col(f"r.{c}").alias(c) for c in records.columns if c != "record_id"])
 
 
 def merge_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
