@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floranorm.functions.names import author_distance
+from floranorm.functions.names import author_key
 from floranorm.operators.keys import backbone_keys, distinct_keys, split_names
 from floranorm.operators.neighbours import close_key_pairs, nearest_key_pairs
 from floranorm.operators.synonyms import resolve_synonyms
@@ -70,18 +70,36 @@ def _scored(kind: str, distance: Column, qkey: Column, tkey: Column) -> dict[str
     }
 
 
+def _names_side(names: DataFrame) -> DataFrame:
+    """Names that have a key, with the letters of their author, taken once per name and not once per candidate."""
+    return names.filter(F.col("match_key").isNotNull()).withColumn("name_letters", author_key("name_author"))
+
+
 def _taxa_side(bb: DataFrame) -> DataFrame:
-    """Backbone fields carried on candidates, with the key renamed ``t_key``."""
-    return bb.select(*[c for c in TAXON_FIELDS if c != "match_key"], F.col("match_key").alias("t_key"))
+    """Backbone fields carried on candidates, with the key renamed ``t_key``, and the letters of the author."""
+    fields = [c for c in TAXON_FIELDS if c != "match_key"]
+    return bb.select(*fields, F.col("match_key").alias("t_key"), author_key("authorship").alias("taxon_letters"))
+
 
+_OUT = ("cleaned_name", "name_author", "name_letters", "taxon_letters") + tuple(c for c in TAXON_FIELDS if c != "match_key")
 
-_OUT = ("cleaned_name", "name_author") + tuple(c for c in TAXON_FIELDS if c != "match_key")
+
+def leading_taxa(bb: DataFrame) -> DataFrame:
+    """The rows of a prepared single-source backbone that can be a name's best candidate.
+
+    Rows with one key and one author are equally close to any name, so the accepted one, then the one with the
+    least ``taxon_id``, comes before the others. A name recorded in many forms then meets each author of a
+    homonym once, however many rows there are. Genus rows are kept apart, as only they serve the genus fallback.
+    """
+    order = F.struct(~F.coalesce(F.col("status") == "Accepted", F.lit(False)), F.col("taxon_id"))
+    alike = (F.col("match_key"), author_key("authorship").alias("letters"), (F.col("taxon_rank") == "GENUS").alias("is_genus"))
+    first = F.min_by(F.struct(*TAXON_FIELDS), order)
+    return bb.where(F.col("match_key").isNotNull()).groupBy(*alike).agg(first.alias("row")).select("row.*")
 
 
 def match_exact(names: DataFrame, bb: DataFrame) -> DataFrame:
     """Candidates whose key equals the name's key; kind ``EXACT``, score 1."""
-    n = names.filter(F.col("match_key").isNotNull())
-    joined = n.join(_taxa_side(bb), F.col("match_key") == F.col("t_key"))
+    joined = _names_side(names).join(_taxa_side(bb), F.col("match_key") == F.col("t_key"))
     return joined.select(
         *_OUT,
         F.lit("EXACT").alias("kind"),
@@ -111,8 +129,7 @@ def nearest_pairs(names: DataFrame, bb: DataFrame, k: int, stage_dir: str) -> Da
 def match_fuzzy(names: DataFrame, bb: DataFrame, k: int, pairs: DataFrame | None = None) -> DataFrame:
     """Candidates within edit distance ``1..k`` for names without an exact match."""
     pairs = fuzzy_pairs(names, bb, k) if pairs is None else pairs
-    n = names.filter(F.col("match_key").isNotNull())
-    joined = n.join(pairs, F.col("match_key") == F.col("qkey")).join(
+    joined = _names_side(names).join(pairs, F.col("match_key") == F.col("qkey")).join(
         _taxa_side(bb), F.col("tkey") == F.col("t_key")
     )
     scored = _scored("FUZZY", F.col("distance"), F.col("qkey"), F.col("tkey"))
@@ -125,7 +142,7 @@ def match_higher_rank(names: DataFrame, bb: DataFrame, k: int, pairs: DataFrame
     if k >= 1:
         pairs = fuzzy_pairs(names, bb, k) if pairs is None else pairs
         left = left.join(pairs.select(F.col("qkey").alias("match_key")), "match_key", "left_anti")
-    n = names.join(left, "match_key", "left_semi")
+    n = _names_side(names.join(left, "match_key", "left_semi"))
     genera = _taxa_side(bb).filter(F.col("taxon_rank") == "GENUS")
     joined = n.join(genera, F.col("genus_key") == F.col("t_key"))
     return joined.select(
@@ -143,13 +160,15 @@ class MatchTables:
 
     ``names`` (``prepare_names``), ``backbone`` (``prepare_backbone``) and, for
     ``k >= 1``, ``pairs`` (``fuzzy_pairs``). The cascade reads each several times;
-    reading written tables keeps the plans short and never rescans the records.
+    reading written tables keeps the plans short and never rescans the records. Where only best
+    candidates are wanted, ``leading`` (``leading_taxa``) is matched instead of the whole backbone.
     """
 
     names: DataFrame
     backbone: DataFrame
     pairs: DataFrame | None
     k: int
+    leading: DataFrame | None = None
 
 
 def match_tables(
@@ -163,7 +182,7 @@ def match_tables(
 ) -> MatchTables:
     """Prepare and write the match inputs for the distinct names of ``cleaned[col]``.
 
-    With ``best_only`` the fuzzy pairs are those that the best candidate of a name can come from.
+    With ``best_only`` the fuzzy pairs and taxa are those that the best candidate of a name can come from.
 
     ``stage_dir`` defaults to a fresh folder below ``spark.checkpoint.dir``. With
     ``backbone_ready`` the backbone is already the output of ``prepare_backbone`` (as a
@@ -174,7 +193,8 @@ def match_tables(
     bb = backbone if backbone_ready else write_table(prepare_backbone(backbone), f"{stage}/backbone")
     search = nearest_pairs if best_only else fuzzy_pairs
     pairs = write_table(search(names, bb, k, f"{stage}/fuzzy"), f"{stage}/pairs") if k >= 1 else None
-    return MatchTables(names, bb, pairs, k)
+    leading = write_table(leading_taxa(bb), f"{stage}/leading") if best_only else None
+    return MatchTables(names, bb, pairs, k, leading)
 
 
 def nearest_pairs_by_source(names: DataFrame, bb: DataFrame, k: int, stage_dir: str) -> DataFrame:
@@ -207,7 +227,11 @@ def match_tables_by_source(
     names = write_table(prepare_names(cleaned.select("cleaned_name").distinct()), f"{stage}/names")
     bb = write_table(prepare_backbone(backbone.where(F.col("source").isin(*sources))), f"{stage}/backbone")
     pairs = write_table(nearest_pairs_by_source(names, bb, k, f"{stage}/fuzzy"), f"{stage}/pairs")
-    return {s: MatchTables(names, bb.where(F.col("source") == s), pairs.where(F.col("source") == s).drop("source"), k) for s in sources}
+    out = {}
+    for s in sources:
+        own, near = (t.where(F.col("source") == s) for t in (bb, pairs))
+        out[s] = MatchTables(names, own, near.drop("source"), k, write_table(leading_taxa(own), f"{stage}/leading_{s}"))
+    return out
 
 
 def match_kinds_by_source(cleaned: DataFrame, backbone: DataFrame, k: int = 2, stage_dir: str | None = None) -> DataFrame:
@@ -232,7 +256,8 @@ def match_kinds_by_source(cleaned: DataFrame, backbone: DataFrame, k: int = 2, s
 
 def candidates(tables: MatchTables, genus_fallback: bool = True) -> DataFrame:
     """Exact, then fuzzy, then genus candidates, with ``author_distance``."""
-    names, bb, k, pairs = tables.names, tables.backbone, tables.k, tables.pairs
+    names, k, pairs = tables.names, tables.k, tables.pairs
+    bb = tables.backbone if tables.leading is None else tables.leading
     parts = [match_exact(names, bb)]
     if k >= 1:
         parts.append(match_fuzzy(names, bb, k, pairs))
@@ -241,7 +266,7 @@ def candidates(tables: MatchTables, genus_fallback: bool = True) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("author_distance", author_distance(F.col("name_author"), F.col("authorship")))
+    return out.withColumn("author_distance", F.levenshtein("name_letters", "taxon_letters")).drop("name_letters", "taxon_letters")
 
 
 def _order_columns(use_author: bool = True) -> list[Column]:
