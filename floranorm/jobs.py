@@ -760,21 +760,27 @@ def author_agreement_per_name(spark: SparkSession, d: str) -> DataFrame:
 
 
 def changes_per_checklist(spark: SparkSession, d: str, since: str = "2025-01-01T00:00:00Z", source: str = "wcvp") -> DataFrame:
-    """Names of each checklist whose accepted name is another one than with the backbone of ``since``."""
+    """Names of each checklist whose accepted name is another one than with the backbone of ``since``.
+
+    Both backbones are matched like two authorities in one table: most of their names are the same, so names are parsed, and close
+    keys searched, once for both.
+    """
     out = run_dir(spark, "checklist_changes")
     groups = _records(spark, d).groupBy("checklist_id", "species_name").agg(F.count(F.lit(1)).alias("n"))
     named = groups.groupBy("checklist_id", clean_name("species_name").alias("cleaned_name"))
     counts = write_table(named.agg(F.sum("n").alias("n_records")), f"{out}/counts")
-    names = counts.select("cleaned_name", F.col("cleaned_name").alias("original_name")).distinct()
+    names = write_table(counts.select("cleaned_name", F.col("cleaned_name").alias("original_name")).distinct(), f"{out}/names")
     now = _taxa(spark, d)
-    versions = {"old": backbone_at(now, read_table(spark, d, "taxa_history"), since), "new": now}
+    then = backbone_at(now, read_table(spark, d, "taxa_history"), since)
+    old, new = (_select_source(b, source).withColumn("source", F.lit(age)) for age, b in (("old", then), ("new", now)))
+    tables = match_tables_by_source(names, old.unionByName(new), ("old", "new"), stage_dir=f"{out}/match")
     old, new = (
-        standardize.resolve_by_score(names, backbone, source, stage_dir=f"{out}/{age}").select(
+        standardize.grade_best(names, candidates(table)).select(
             F.col("cleaned_name").alias(f"{age}_name"),
             F.col("accepted_name").alias(f"{age}_accepted_name"),
             F.col("match_type").alias(f"{age}_match_type"),
         )
-        for age, backbone in versions.items()
+        for age, table in tables.items()
     )
     differ = old.join(new, old["old_name"].eqNullSafe(new["new_name"])).where(
         ~F.col("old_accepted_name").eqNullSafe(F.col("new_accepted_name"))
