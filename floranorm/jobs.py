@@ -20,6 +20,7 @@ from floranorm.operators.keys import backbone_keys as _backbone_keys
 from floranorm.operators.keys import split_names as _split_names
 from floranorm.operators.matching import (
     candidates,
+    contenders,
     match_exact as _match_exact,
     match_fuzzy as _match_fuzzy,
     match_higher_rank as _match_higher_rank,
@@ -550,8 +551,8 @@ def _resolutions(spark: SparkSession, d: str, stage: str):
     taxa = _taxa(spark, d)
     cleaned = write_table(_cleaned_names(spark, d).withColumn("original_name", F.col("cleaned_name")), f"{stage}/names")
     tables = match_tables_by_source(cleaned, taxa, ("wcvp", "gbif"), stage_dir=f"{stage}/match")
-    tnrs = write_table(standardize.grade_best(cleaned, candidates(tables["wcvp"])), f"{stage}/tnrs")
-    gbif = write_table(standardize.grade_first(cleaned, candidates(tables["gbif"]), extra=True), f"{stage}/gbif")
+    tnrs = write_table(standardize.grade_best(cleaned, contenders(tables["wcvp"])), f"{stage}/tnrs")
+    gbif = write_table(standardize.grade_first(cleaned, contenders(tables["gbif"]), extra=True), f"{stage}/gbif")
     return cleaned, tnrs, gbif
 
 
@@ -775,7 +776,7 @@ def changes_per_checklist(spark: SparkSession, d: str, since: str = "2025-01-01T
     old, new = (_select_source(b, source).withColumn("source", F.lit(age)) for age, b in (("old", then), ("new", now)))
     tables = match_tables_by_source(names, old.unionByName(new), ("old", "new"), stage_dir=f"{out}/match")
     old, new = (
-        standardize.grade_best(names, candidates(table)).select(
+        standardize.grade_best(names, contenders(table)).select(
             F.col("cleaned_name").alias(f"{age}_name"),
             F.col("accepted_name").alias(f"{age}_accepted_name"),
             F.col("match_type").alias(f"{age}_match_type"),

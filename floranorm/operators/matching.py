@@ -28,6 +28,9 @@ from floranorm.session import run_dir, spread, write_table
 
 CANDIDATE_COLUMNS = ("cleaned_name", "taxon_id", "kind", "distance", "score", "confidence")
 
+# Marks of ``leading_taxa``: the first row of a key, and the first one among its genus rows or among the others.
+LEADS = ("leads_key", "leads_rank")
+
 # Backbone fields carried on every candidate.
 TAXON_FIELDS = (
     "taxon_id",
@@ -57,6 +60,7 @@ def prepare_names(names: DataFrame, col: str = "cleaned_name") -> DataFrame:
         F.col("authorship").alias("name_author"),
         F.lower(F.col("genus")).alias("genus_key"),
         "match_key",
+        author_key("authorship").alias("name_letters"),
     )
 
 
@@ -71,14 +75,20 @@ def _scored(kind: str, distance: Column, qkey: Column, tkey: Column) -> dict[str
 
 
 def _names_side(names: DataFrame) -> DataFrame:
-    """Names that have a key, with the letters of their author, taken once per name and not once per candidate."""
-    return names.filter(F.col("match_key").isNotNull()).withColumn("name_letters", author_key("name_author"))
+    """Names that have a key."""
+    return names.filter(F.col("match_key").isNotNull())
 
 
 def _taxa_side(bb: DataFrame) -> DataFrame:
-    """Backbone fields carried on candidates, with the key renamed ``t_key``, and the letters of the author."""
+    """Backbone fields carried on candidates, with the key renamed ``t_key``, the letters of the author and any ``LEADS``."""
     fields = [c for c in TAXON_FIELDS if c != "match_key"]
-    return bb.select(*fields, F.col("match_key").alias("t_key"), author_key("authorship").alias("taxon_letters"))
+    leads = [c for c in LEADS if c in bb.columns]
+    return bb.select(*fields, F.col("match_key").alias("t_key"), author_key("authorship").alias("taxon_letters"), *leads)
+
+
+def _meets(taxa: DataFrame, lead: str) -> Column:
+    """Whether a name has to be compared with a row of ``taxa``: without an author, only with those that ``lead``."""
+    return F.col("name_letters").isNotNull() | F.col(lead) if lead in taxa.columns else F.lit(True)
 
 
 _OUT = ("cleaned_name", "name_author", "name_letters", "taxon_letters") + tuple(c for c in TAXON_FIELDS if c != "match_key")
@@ -90,16 +100,21 @@ def leading_taxa(bb: DataFrame) -> DataFrame:
     Rows with one key and one author are equally close to any name, so the accepted one, then the one with the
     least ``taxon_id``, comes before the others. A name recorded in many forms then meets each author of a
     homonym once, however many rows there are. Genus rows are kept apart, as only they serve the genus fallback.
+
+    A name given without an author is equally close to all authors of a homonym; ``LEADS`` mark the one row that it needs.
     """
     order = F.struct(~F.coalesce(F.col("status") == "Accepted", F.lit(False)), F.col("taxon_id"))
     alike = (F.col("match_key"), author_key("authorship").alias("letters"), (F.col("taxon_rank") == "GENUS").alias("is_genus"))
     first = F.min_by(F.struct(*TAXON_FIELDS), order)
-    return bb.where(F.col("match_key").isNotNull()).groupBy(*alike).agg(first.alias("row")).select("row.*")
+    rows = bb.where(F.col("match_key").isNotNull()).groupBy(*alike).agg(first.alias("row"), F.min(order).alias("order"))
+    of_key, of_rank = (F.row_number().over(Window.partitionBy(*by).orderBy("order")) == 1 for by in (["match_key"], ["match_key", "is_genus"]))
+    return rows.select("row.*", of_key.alias("leads_key"), of_rank.alias("leads_rank"))
 
 
 def match_exact(names: DataFrame, bb: DataFrame) -> DataFrame:
     """Candidates whose key equals the name's key; kind ``EXACT``, score 1."""
-    joined = _names_side(names).join(_taxa_side(bb), F.col("match_key") == F.col("t_key"))
+    taxa = _taxa_side(bb)
+    joined = _names_side(names).join(taxa, (F.col("match_key") == F.col("t_key")) & _meets(taxa, "leads_key"))
     return joined.select(
         *_OUT,
         F.lit("EXACT").alias("kind"),
@@ -129,8 +144,9 @@ def nearest_pairs(names: DataFrame, bb: DataFrame, k: int, stage_dir: str) -> Da
 def match_fuzzy(names: DataFrame, bb: DataFrame, k: int, pairs: DataFrame | None = None) -> DataFrame:
     """Candidates within edit distance ``1..k`` for names without an exact match."""
     pairs = fuzzy_pairs(names, bb, k) if pairs is None else pairs
+    taxa = _taxa_side(bb)
     joined = _names_side(names).join(pairs, F.col("match_key") == F.col("qkey")).join(
-        _taxa_side(bb), F.col("tkey") == F.col("t_key")
+        taxa, (F.col("tkey") == F.col("t_key")) & _meets(taxa, "leads_key")
     )
     scored = _scored("FUZZY", F.col("distance"), F.col("qkey"), F.col("tkey"))
     return joined.select(*_OUT, *[v.alias(c) for c, v in scored.items()])
@@ -144,7 +160,7 @@ def match_higher_rank(names: DataFrame, bb: DataFrame, k: int, pairs: DataFrame
         left = left.join(pairs.select(F.col("qkey").alias("match_key")), "match_key", "left_anti")
     n = _names_side(names.join(left, "match_key", "left_semi"))
     genera = _taxa_side(bb).filter(F.col("taxon_rank") == "GENUS")
-    joined = n.join(genera, F.col("genus_key") == F.col("t_key"))
+    joined = n.join(genera, (F.col("genus_key") == F.col("t_key")) & _meets(genera, "leads_rank"))
     return joined.select(
         *_OUT,
         F.lit("HIGHERRANK").alias("kind"),
@@ -256,8 +272,16 @@ def match_kinds_by_source(cleaned: DataFrame, backbone: DataFrame, k: int = 2, s
 
 def candidates(tables: MatchTables, genus_fallback: bool = True) -> DataFrame:
     """Exact, then fuzzy, then genus candidates, with ``author_distance``."""
+    return _cascade(tables, tables.backbone if tables.leading is None else tables.leading.drop(*LEADS), genus_fallback)
+
+
+def contenders(tables: MatchTables, genus_fallback: bool = True) -> DataFrame:
+    """Those of ``candidates`` that can be the best one of a name: one a key for names without an author, if ``leading`` was written."""
+    return _cascade(tables, tables.backbone if tables.leading is None else tables.leading, genus_fallback)
+
+
+def _cascade(tables: MatchTables, bb: DataFrame, genus_fallback: bool) -> DataFrame:
     names, k, pairs = tables.names, tables.k, tables.pairs
-    bb = tables.backbone if tables.leading is None else tables.leading
     parts = [match_exact(names, bb)]
     if k >= 1:
         parts.append(match_fuzzy(names, bb, k, pairs))

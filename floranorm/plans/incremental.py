@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from floranorm.operators.matching import candidates, match_tables
+from floranorm.operators.matching import contenders, match_tables
 from floranorm.operators.names import raw_name_table
 from floranorm.plans.standardize import grade_best
 from floranorm.session import write_table
@@ -89,7 +89,7 @@ def update_resolution_table(
     months = sorted(r["month"] for r in new.select("month").distinct().collect())
     if months:
         tables = match_tables(new, select_source(backbone, source), stage_dir=f"{stage_dir}/match", best_only=True)
-        found = candidates(tables).join(new.select("cleaned_name", "month"), "cleaned_name")
+        found = contenders(tables).join(new.select("cleaned_name", "month"), "cleaned_name")
         found = write_table(found.orderBy("month", "cleaned_name"), f"{stage_dir}/candidates")
 
         def add(month: str) -> None:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floranorm.operators.matching import candidates, match_tables_by_source
+from floranorm.operators.matching import contenders, match_tables_by_source
 from floranorm.operators.names import raw_name_table
 from floranorm.plans.standardize import grade_best, grade_first, resolve_by_score
 from floranorm.session import write_table
@@ -101,7 +101,7 @@ def process_with_resolvers(
     tables = match_tables_by_source(cleaned, backbone, (scored_source, confidence_source), k, f"{stage}/match")
     resolved = names
     for prefix, grade, source in (("tnrs_", grade_best, scored_source), ("gbif_", grade_first, confidence_source)):
-        found = write_table(prefix_columns(grade(cleaned, candidates(tables[source])), prefix), f"{stage}/{prefix}fields")
+        found = write_table(prefix_columns(grade(cleaned, contenders(tables[source])), prefix), f"{stage}/{prefix}fields")
         resolved = resolved.join(found, resolved["cleaned_name"].eqNullSafe(found["cleaned_name"]), "left").drop(found["cleaned_name"])
     return write_table(enrich(records, write_table(resolved, f"{stage}/both"), species_col), f"{out_dir}/enriched")
 

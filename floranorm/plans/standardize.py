@@ -18,7 +18,7 @@ from floranorm.functions.grading import (
     classify_by_confidence,
     classify_by_score,
 )
-from floranorm.operators.matching import best_candidates, candidates, match_tables
+from floranorm.operators.matching import best_candidates, candidates, contenders, match_tables
 from floranorm.operators.names import is_valid_name, raw_name_table
 from floranorm.session import run_dir, write_table
 from floranorm.sources.backbone import select_source
@@ -86,7 +86,7 @@ def best_matches(
 ) -> DataFrame:
     """Rank-1 candidate per distinct ``cleaned_name`` of ``cleaned``; names without one are absent."""
     tables = match_tables(cleaned, backbone, k, stage_dir, backbone_ready=backbone_ready, best_only=True)
-    return best_candidates(candidates(tables, genus_fallback), use_author)
+    return best_candidates(contenders(tables, genus_fallback), use_author)
 
 
 def best_candidate(cleaned: DataFrame, backbone: DataFrame, source: str = "wcvp", k: int = 2) -> DataFrame:
@@ -149,7 +149,7 @@ def resolve_by_score(
     """
     bb = backbone if backbone_ready else select_source(backbone, source)
     tables = match_tables(names, bb, k, stage_dir, backbone_ready=backbone_ready, best_only=True)
-    return grade_best(names, candidates(tables), min_score_auto, min_score_keep)
+    return grade_best(names, contenders(tables), min_score_auto, min_score_keep)
 
 
 def standardize_by_score(
@@ -177,7 +177,7 @@ def resolve_by_confidence(
 ) -> DataFrame:
     """Confidence resolution of a name table with ``original_name`` and ``cleaned_name``; see ``grade_first``."""
     tables = match_tables(names, select_source(backbone, source), k, best_only=True)
-    return grade_first(names, candidates(tables), min_conf_auto, min_conf_keep, extra)
+    return grade_first(names, contenders(tables), min_conf_auto, min_conf_keep, extra)
 
 
 def grade_first(
@@ -240,7 +240,7 @@ def standardize_regional(
     valid = names.filter(is_valid_name("cleaned_name"))
     tables = match_tables(valid, select_source(backbone, source), k if suggest_names else 0, best_only=True)
     bb = tables.backbone
-    best = best_candidates(candidates(tables, genus_fallback=False)).select("cleaned_name", "taxon_id", "accepted_id")
+    best = best_candidates(contenders(tables, genus_fallback=False)).select("cleaned_name", "taxon_id", "accepted_id")
     # The row the result reports: the accepted row when replacing synonyms, else the match.
     by_id = bb.groupBy("taxon_id").agg(
         F.min(F.struct("canonical_name", "authorship", "status", "accepted_name", "resolved_family")).alias("r")
